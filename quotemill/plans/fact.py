@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.calendar import fact_month, month_text
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff, weekly_price_means
 from quotemill.operators.upsert import upsert
-from quotemill.schemas import FACT, FACT_KEYS, MEAN_COLUMNS
+from quotemill.schemas import FACT, FACT_KEYS, FACT_MEANS, MEAN_COLUMNS
 from quotemill.sources import landing
 from quotemill.sources.month_table import MonthTable, distinct_months
 from quotemill.plans import staging as staging_jobs
@@ -117,24 +117,32 @@ def refresh_touched_months(
 def backfill_by_month(
     staging: MonthTable,
     fact: MonthTable,
+    work_folder: str,
     cutoff: str | dt.date = DEFAULT_CUTOFF,
     run_ts: dt.datetime | None = None,
     run_id: str = "backfill",
 ) -> list[str]:
     """Rebuild the fact table one calendar month at a time, from the cutoff on, in month order.
 
-    Each month is its own commit, tagged ``<run_id>:<yyyy-MM>``; a restarted backfill skips the
+    The weekly means of all months are computed in one aggregation and written once to
+    ``work_folder/means``, partitioned by month; each month then reads only its own folder of means
+    and is upserted as its own commit, tagged ``<run_id>:<yyyy-MM>``. A restarted backfill skips the
     months already committed. Returns the months processed by this call.
     """
-    months = grouped_months(staging.read(min_month=_cutoff_month(cutoff)), cutoff)
+    staged = staging.read(min_month=_cutoff_month(cutoff))
+    means_path = f"{work_folder}/means"
+    means = weekly_price_means(staged, cutoff).withColumn("month", fact_month(F.col("year_week")))
+    means.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(means_path)
+    spark = staging.spark
+    months = sorted(m for m in distinct_months(spark.read.parquet(means_path), F.col("month")) if m is not None)
     done = fact.tags()
     processed = []
     for month in months:
         tag = f"{run_id}:{month}"
         if tag in done:
             continue
-        means = weekly_price_means(staging.read(months=[month]), cutoff)
-        upsert_means(fact, means, [month], run_ts, tag)
+        month_means = spark.read.schema(FACT_MEANS).parquet(f"{means_path}/month={month}")
+        upsert_means(fact, month_means, [month], run_ts, tag)
         processed.append(month)
     return processed
 

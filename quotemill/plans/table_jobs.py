@@ -363,5 +363,5 @@ def backfill_fact_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the fact table month by month from the cutoff, one commit per month."""
     run = new_run_folder(spark, "backfill")
     staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
-    fact_jobs.backfill_by_month(staging, fact, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
+    fact_jobs.backfill_by_month(staging, fact, run, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
     return fact.read()
