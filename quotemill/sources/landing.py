@@ -164,11 +164,11 @@ def parse(selected: DataFrame, lines: DataFrame) -> DataFrame:
         .when(bad_date, F.lit(REJECT_BAD_DATE))
         .when(bad_number, F.lit(REJECT_BAD_NUMBER))
     )
-    return rows.select(
-        "file_id",
-        "file_name",
-        "line_no",
-        "line",
+    typed = F.struct(
+        F.col("file_id"),
+        F.col("file_name"),
+        F.col("line_no"),
+        F.col("line"),
         date_value.alias("date"),
         numbers["open"].alias("open"),
         numbers["high"].alias("high"),
@@ -178,6 +178,10 @@ def parse(selected: DataFrame, lines: DataFrame) -> DataFrame:
         _null_token(raw["Name"]).alias("Name"),
         reason.alias("reason"),
     )
+    # Each line is split once and every field typed once. Emitting the typed row through a generator
+    # keeps later filters on ``reason`` above this point: pushed further down, they would be
+    # rewritten in terms of the split and evaluate it once per reference.
+    return rows.select(F.inline(F.array(typed)))
 
 
 def parsed_bars(parsed: DataFrame) -> DataFrame:
