@@ -320,3 +320,54 @@ def heavy_tickers(staged: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = staged.where(F.col("Name").isNotNull()).groupBy("Name").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.select("Name", (F.col("n") / F.lit(float(total))).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= F.lit(min_share))
+
+
+# ---- sizing of month rewrites ----------------------------------------------------------------
+
+
+def staging_month_sizes(staged: DataFrame) -> DataFrame:
+    """Per calendar month of staging (``yyyy-MM``; null dates form their own row): rows, distinct
+    tickers, first and last day and stamped rows, to size the month rewrites of an upsert."""
+    d = F.col("date")
+    return staged.groupBy(F.date_format(d, "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("Name").alias("tickers"),
+        F.min(d).alias("first_date"),
+        F.max(d).alias("last_date"),
+        F.count("created_at").alias("stamped"),
+    )
+
+
+def fact_refresh_preview(staged: DataFrame, fact: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Per fact month (``yyyy-MM`` of ``year_week``), what a refresh from ``staged`` would do:
+    groups recomputed, fact rows updated, groups inserted and fact rows left unchanged.
+
+    Both sides are reduced to ``(key, count)`` before one full outer join on the fact key, and the
+    outcome is summed per month; fact rows with a null key part only count as unchanged.
+    """
+    keys = ["year_week", "volume", "Name"]
+    groups = (
+        weekly_price_means(staged, cutoff)
+        .select(*keys)
+        .withColumn("g", F.lit(1).cast("bigint"))
+    )
+    fact_keys = fact.where(_keys_present(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("f"))
+    zero = F.lit(0).cast("bigint")
+    joined = groups.join(fact_keys, keys, "full_outer").select(
+        F.substring("year_week", 1, 6).alias("ym"),
+        F.coalesce(F.col("g"), zero).alias("recomputed"),
+        F.when(F.col("g").isNotNull(), F.coalesce(F.col("f"), zero)).otherwise(zero).alias("updated"),
+        F.when(F.col("f").isNull(), F.col("g")).otherwise(zero).alias("inserted"),
+        F.when(F.col("g").isNull(), F.col("f")).otherwise(zero).alias("unchanged"),
+    )
+    unkeyed = fact.where(~_keys_present(*keys)).select(
+        F.substring("year_week", 1, 6).alias("ym"), zero.alias("recomputed"), zero.alias("updated"),
+        zero.alias("inserted"), F.lit(1).cast("bigint").alias("unchanged"),
+    )
+    month = F.when(F.col("ym").rlike("^[0-9]{6}$"), F.concat(F.substring("ym", 1, 4), F.lit("-"), F.substring("ym", 5, 2)))
+    return joined.unionByName(unkeyed).groupBy(month.alias("month")).agg(
+        F.sum("recomputed").alias("recomputed_groups"),
+        F.sum("updated").alias("updated_fact_rows"),
+        F.sum("inserted").alias("inserted_groups"),
+        F.sum("unchanged").alias("unchanged_fact_rows"),
+    )

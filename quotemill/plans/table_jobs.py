@@ -365,3 +365,16 @@ def backfill_fact_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
     fact_jobs.backfill_by_month(staging, fact, run, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
     return fact.read()
+
+
+# ---- sizing ------------------------------------------------------------------------------------
+
+
+def staging_month_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, tickers, day range and stamped rows per calendar month of staging."""
+    return reports.staging_month_sizes(read_table(spark, tables_dir, STAGED_PRICES))
+
+
+def fact_refresh_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fact month, the groups a refresh from staging would recompute, update and insert."""
+    return reports.fact_refresh_preview(read_table(spark, tables_dir, STAGED_PRICES), read_table(spark, tables_dir, FACT_PRICES))
