@@ -12,10 +12,10 @@ Semantics, for match key ``keys`` and update columns ``update_cols``:
 * A key that matches a target row and occurs more than once in the source is ambiguous and must fail
   the job before anything is written: :func:`repeated_matching_keys` finds such keys.
 
-Plan shape: rows with a null key part bypass the join (hash partitioning would send them all to one
-task, and they can never match), and the rest is one full outer equi-join on the keys, which Spark
-plans as a sort-merge join with both sides shuffled on the keys (adaptive execution splits skewed
-partitions). Which side a row came from is read from a literal presence marker, never from
+Plan shape: rows with a null key part bypass the joins (hash partitioning would send them all to
+one task, and they can never match). The rest takes two left joins on the keys, so that adaptive
+execution can split a partition made large by one hot key on either side (it cannot split a full
+outer join). Whether a row matched is read from a literal marker, never from
 ``coalesce(source, target)``, so an update to null stays null.
 """
 
@@ -79,6 +79,11 @@ def upsert(
 
     ``run_ts`` stamps updated rows; ``None`` uses the session's local time. This function does not
     check for repeated matching keys; call :func:`check_no_repeated_matching_keys` before writing.
+
+    Plan: the distinct keys of the target flag each source row as matching or not (a left join of
+    the source to de-duplicated keys); matching source rows then update the target through a left
+    join from the target, and the others are appended. Left joins, unlike a full outer join, let
+    adaptive execution split a partition that one hot key makes large.
     """
     keys = list(keys)
     update_cols = list(update_cols)
@@ -89,38 +94,30 @@ def upsert(
     src_cols = [c for c in source.columns if c in columns and c != stamp_col]
 
     keyed = _all_keys_present(keys)
-    target_keyed = target.where(keyed).withColumn(_T, F.lit(True))
-    source_keyed = source.where(keyed).select(*src_cols).withColumn(_S, F.lit(True))
-    t, s = target_keyed.alias("t"), source_keyed.alias("s")
-    joined = t.join(s, on=keys, how="full_outer")
+    target_keyed = target.where(keyed)
+    target_keys = target_keyed.select(*keys).distinct().withColumn(_T, F.lit(True))
+    flagged = source.where(keyed).select(*src_cols).join(target_keys, keys, "left")
+    matching = flagged.where(F.col(_T).isNotNull()).select(
+        *keys, *[F.col(c).alias(f"{_S}{c}") for c in update_cols], F.lit(True).alias(_S)
+    )
+    new_rows = flagged.where(F.col(_T).isNull()).drop(_T)
 
-    matched = F.col(f"t.{_T}").isNotNull() & F.col(f"s.{_S}").isNotNull()
-    from_source = F.col(f"s.{_S}").isNotNull()
-    from_target = F.col(f"t.{_T}").isNotNull()
+    joined = target_keyed.join(matching, keys, "left")
+    hit = F.col(_S).isNotNull()
 
     def merged(c: str) -> Column:
-        if c in keys:
-            return F.col(c)
         if c == stamp_col:
-            insert_stamp = stamp if stamp_inserts else F.lit(None)
-            return (
-                F.when(matched, stamp)
-                .when(from_target, F.col(f"t.{c}"))
-                .otherwise(insert_stamp)
-                .cast(stamp_type)
-                .alias(c)
-            )
+            return F.when(hit, stamp).otherwise(F.col(c)).cast(stamp_type).alias(c)
         if c in update_cols:
-            return F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-        if c in src_cols:
-            return F.when(from_target, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-        return F.when(from_target, F.col(f"t.{c}")).alias(c)
-
-    result = joined.select(*[merged(c) for c in columns])
+            return F.when(hit, F.col(f"{_S}{c}")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
 
+    updated = joined.select(*[merged(c) for c in columns])
+    insert_stamp = stamp if stamp_inserts else None
+    inserted = _conform(new_rows, target, stamp_col, insert_stamp)
     target_unkeyed = target.where(~keyed)
-    source_unkeyed = _conform(source.where(~keyed), target, stamp_col, stamp if stamp_inserts else None)
-    return result.unionByName(target_unkeyed).unionByName(source_unkeyed)
+    source_unkeyed = _conform(source.where(~keyed), target, stamp_col, insert_stamp)
+    return updated.unionByName(target_unkeyed).unionByName(inserted).unionByName(source_unkeyed)
 
 
 def _conform(source: DataFrame, target: DataFrame, stamp_col: str, stamp: Column | None) -> DataFrame:

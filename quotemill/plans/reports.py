@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.calendar import iso_week, iso_year, year_week
 from quotemill.functions.values import CANONICAL_INTEGER, canonical_volume_text, nan_to_null
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, MEASURES, since_cutoff, weekly_price_means
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.upsert import change_counts
 from quotemill.schemas import MEAN_COLUMNS, STAGING_KEYS
 from quotemill.sources.tables import delivery_bars
@@ -187,11 +188,12 @@ def null_key_rows(price_bars: DataFrame) -> DataFrame:
 def late_bar_report(price_bars: DataFrame, last_staged_day: dt.date = LAST_STAGED_DAY) -> DataFrame:
     """Per delivery batch: first arrival, rows, new trading days, late bars and the oldest date.
 
-    The first arrival of each batch is computed first (one row per batch) and joined back, so the
-    lateness test is a per-row predicate inside one partial aggregation.
+    The first arrival of each batch is computed first (one row per batch) and broadcast back after
+    its size is checked: a shuffle on ``batch_id`` would put each whole batch in one task. The
+    lateness test is then a per-row predicate inside one partial aggregation.
     """
     arrivals = price_bars.groupBy("batch_id").agg(F.min("received_at").alias("first_received"))
-    rows = price_bars.select("batch_id", "date").join(arrivals, "batch_id")
+    rows = price_bars.select("batch_id", "date").join(broadcast_if_small(arrivals), "batch_id")
     late = F.datediff(F.to_date(F.col("first_received")), F.col("date")) > LATE_AFTER_DAYS
     return rows.groupBy("batch_id").agg(
         F.min("first_received").alias("first_received"),

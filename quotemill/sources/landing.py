@@ -8,7 +8,8 @@ A landing folder is described by two DataFrames:
 :func:`csv_folder.landing_from_folder` builds the same pair from a real folder. Everything below is a
 join, a filter or a projection of these two tables, so a folder with millions of files parses in
 parallel: no file is read on the driver, and a file's header reaches its lines through a join on
-``file_id`` (adaptive execution broadcasts the per-file header table only when it measures small).
+``file_id``. The per-file header table is broadcast when the number of selected files is below a
+measured limit; beyond it the join shuffles.
 
 Selection rule (the original job's): ``file_name`` matches the unanchored, case-sensitive regular
 expression ``.csv`` (any character, then ``csv``: ``a.csv.bak``, ``a_csv.txt`` and ``a (1).csv``
@@ -28,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.schemas import BAR_COLUMNS
 
 DEFAULT_FOLDER = "landing/prices/"
@@ -92,10 +94,12 @@ def first_files(selected: DataFrame, n: int = 5) -> DataFrame:
 def headers(selected: DataFrame, lines: DataFrame) -> DataFrame:
     """Header of each selected file: file_id, file_name, header, columns, and per standard column
     its 1-based position in ``columns`` (0 when absent) as ``pos_<name>``."""
+    chosen = selected.select("file_id", "file_name")
     first = lines.where(F.col("line_no") == 1).select(
         "file_id", strip_carriage_return(F.col("line")).alias("header")
     )
-    layout = selected.select("file_id", "file_name").join(first, "file_id", "left")
+    found = first.join(broadcast_if_small(chosen.select("file_id")), "file_id")
+    layout = chosen.join(found, "file_id", "left")
     layout = layout.withColumn("columns", F.split(F.col("header"), ",", -1))
     return layout.select(
         "file_id",
@@ -135,53 +139,45 @@ def parse(selected: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: file_id, file_name, line_no, line, the seven bar columns and ``reason`` (null for a line
     that loads). The header table is joined to the lines on ``file_id``.
     """
-    layout = headers(selected, lines).drop("header", "columns")
+    layout = broadcast_if_small(headers(selected, lines).drop("header", "columns"), measure=selected)
     text = strip_carriage_return(F.col("line"))
     data = lines.where(F.col("line_no") > 1).withColumn("text", text).where(F.col("text") != "")
     rows = data.join(layout, "file_id").withColumn("fields", F.split(F.col("text"), ",", -1))
-
-    def field(c: str) -> Column:
-        return F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1))
-
-    raw = {c: field(c) for c in BAR_COLUMNS}
-    date_text = raw["date"]
-    date_value = F.when(date_text.rlike(DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd"))
-    bad_date = date_text.isNotNull() & (date_text != "") & date_value.isNull()
-
-    numbers = {}
+    # Each step is its own projection, so that every value is computed once per line: the raw field
+    # by header position, then null tokens, then the validity test, then the typed value.
+    rows = rows.withColumns({f"raw_{c}": F.get(F.col("fields"), F.col(f"pos_{c}") - 1) for c in BAR_COLUMNS})
+    rows = rows.withColumns({f"val_{c}": _null_token(F.col(f"raw_{c}")) for c in BAR_COLUMNS})
+    patterns = {"date": DATE_TEXT, "volume": INTEGER_TEXT, **{c: DECIMAL_TEXT for c in ("open", "high", "low", "close")}}
+    rows = rows.withColumns({f"ok_{c}": F.col(f"val_{c}").rlike(p) for c, p in patterns.items()})
+    typed = {
+        "date": F.when(F.col("ok_date"), F.try_to_date(F.col("raw_date"), "yyyy-MM-dd")),
+        "volume": F.when(F.col("ok_volume"), F.col("val_volume").try_cast("bigint")),
+        **{c: F.when(F.col(f"ok_{c}"), F.col(f"val_{c}").try_cast("double")) for c in ("open", "high", "low", "close")},
+    }
+    rows = rows.withColumns({f"typed_{c}": v for c, v in typed.items()})
+    raw_date = F.col("raw_date")
+    bad_date = raw_date.isNotNull() & (raw_date != "") & F.col("typed_date").isNull()
     bad_number = F.lit(False)
     for c in ("open", "high", "low", "close", "volume"):
-        value = _null_token(raw[c])
-        if c == "volume":
-            typed = F.when(value.rlike(INTEGER_TEXT), value.try_cast("bigint"))
-        else:
-            typed = F.when(value.rlike(DECIMAL_TEXT), value.try_cast("double"))
-        numbers[c] = typed
-        bad_number = bad_number | F.coalesce(value.isNotNull() & typed.isNull(), F.lit(False))
-
+        bad_number = bad_number | (F.col(f"val_{c}").isNotNull() & F.col(f"typed_{c}").isNull())
     reason = (
         F.when(F.size("fields") > F.col("n_header"), F.lit(REJECT_TOO_MANY_FIELDS))
         .when(bad_date, F.lit(REJECT_BAD_DATE))
         .when(bad_number, F.lit(REJECT_BAD_NUMBER))
     )
-    typed = F.struct(
-        F.col("file_id"),
-        F.col("file_name"),
-        F.col("line_no"),
-        F.col("line"),
-        date_value.alias("date"),
-        numbers["open"].alias("open"),
-        numbers["high"].alias("high"),
-        numbers["low"].alias("low"),
-        numbers["close"].alias("close"),
-        numbers["volume"].alias("volume"),
-        _null_token(raw["Name"]).alias("Name"),
+    typed_rows = rows.select(
+        "file_id",
+        "file_name",
+        "line_no",
+        "line",
+        *[F.col(f"typed_{c}").alias(c) for c in BAR_COLUMNS if c != "Name"],
+        F.col("val_Name").alias("Name"),
         reason.alias("reason"),
     )
-    # Each line is split once and every field typed once. Emitting the typed row through a generator
-    # keeps later filters on ``reason`` above this point: pushed further down, they would be
-    # rewritten in terms of the split and evaluate it once per reference.
-    return rows.select(F.inline(F.array(typed)))
+    # Passing the typed row through a generator keeps later filters on ``reason`` above the
+    # projections: pushed below them, a filter would be rewritten in terms of the raw fields and
+    # evaluate each of them once per reference.
+    return typed_rows.select(F.inline(F.array(F.struct(*typed_rows.columns))))
 
 
 def parsed_bars(parsed: DataFrame) -> DataFrame:
