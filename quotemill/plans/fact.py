@@ -8,6 +8,7 @@ that month: a refresh reads and rewrites exactly the months it recomputes.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,15 +125,15 @@ def backfill_by_month(
 ) -> list[str]:
     """Rebuild the fact table one calendar month at a time, from the cutoff on, in month order.
 
-    The weekly means of all months are computed in one aggregation and written once to
-    ``work_folder/means``, partitioned by month; each month then reads only its own folder of means
+    The weekly means of all months are computed in one aggregation and written once to a new
+    ``work_folder/means-<id>`` folder, partitioned by month; each month then reads only its own folder of means
     and is upserted as its own commit, tagged ``<run_id>:<yyyy-MM>``. A restarted backfill skips the
     months already committed. Returns the months processed by this call.
     """
     staged = staging.read(min_month=_cutoff_month(cutoff))
-    means_path = f"{work_folder}/means"
+    means_path = f"{work_folder}/means-{uuid.uuid4().hex[:12]}"
     means = weekly_price_means(staged, cutoff).withColumn("month", fact_month(F.col("year_week")))
-    means.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(means_path)
+    means.hint("rebalance", "month").write.partitionBy("month").parquet(means_path)
     spark = staging.spark
     months = sorted(m for m in distinct_months(spark.read.parquet(means_path), F.col("month")) if m is not None)
     done = fact.tags()

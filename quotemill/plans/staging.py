@@ -10,13 +10,14 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.calendar import month_text
 from quotemill.operators.upsert import RepeatedMatchingKeys, check_no_repeated_matching_keys, upsert
-from quotemill.schemas import BAR_COLUMNS, PRICE_COLUMNS, STAGING, STAGING_KEYS
+from quotemill.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS, STAGING, STAGING_KEYS
 from quotemill.sources import landing
 from quotemill.sources.month_table import MonthTable, distinct_months
 
@@ -105,18 +106,19 @@ def load_price_files(
     """Load the selected price files of a landing folder into staging.
 
     Steps: select files (fail when none), parse every line by its own file's header, write the parse
-    once to ``work_folder/parsed`` (cutting the lineage, so the join of lines and headers runs once),
-    write rejected lines to ``work_folder/quarantine`` with file name, line number and reason, then
-    upsert the loadable bars. A repeated source key that matches staging fails the job before the
+    once to a new ``work_folder/parsed-<id>`` folder (cutting the lineage, so the join of lines and
+    headers runs once), append rejected lines to ``work_folder/quarantine`` with file name, line
+    number, reason and the run time, then upsert the loadable bars. A repeated source key that matches staging fails the job before the
     staging write, leaving staging unchanged.
     """
     if tag and staging.has_tag(tag):
         return UpsertOutcome(tag, applied=False, skipped=True)
     parsed = parse_landing(files, lines, folder, limit)
-    parsed_path = f"{work_folder}/parsed"
-    parsed.write.mode("overwrite").parquet(parsed_path)
+    parsed_path = f"{work_folder}/parsed-{uuid.uuid4().hex[:12]}"
+    parsed.write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
-    landing.rejected_lines(parsed).write.mode("overwrite").parquet(f"{work_folder}/quarantine")
+    rejected = landing.rejected_lines(parsed).withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz"))
+    rejected.write.mode("append").parquet(f"{work_folder}/quarantine")
     bars = landing.parsed_bars(parsed)
     return upsert_bars(staging, bars, run_ts, tag)
 
@@ -207,12 +209,20 @@ def reapply_batch(
     return outcomes
 
 
-def write_scratch_table(price_bars: DataFrame, batch_id: int, location: str) -> None:
-    """Replace the scratch table at ``location`` with one batch's seven bar columns (no index column).
+def scratch_table(spark: SparkSession, root: str) -> MonthTable:
+    """A scratch table of bar columns at ``root`` whose every commit replaces its whole content."""
+    return MonthTable(spark, root, BARS, lambda: F.lit(None).cast("string"))
 
-    The scratch table is the source side of an upsert; replacing it never touches any other table.
+
+def write_scratch_table(spark: SparkSession, price_bars: DataFrame, batch_id: int, root: str) -> MonthTable:
+    """Replace the scratch table at ``root`` with one batch's seven bar columns (no index column).
+
+    The scratch table is the source side of an upsert. Each replacement is a new commit of the whole
+    table, so nothing is deleted and a failed replacement leaves the previous content readable.
     """
-    batch_bars(price_bars, batch_id).write.mode("overwrite").parquet(location)
+    table = scratch_table(spark, root)
+    table.commit_months(batch_bars(price_bars, batch_id), [None], tag=f"scratch:batch:{batch_id}")
+    return table
 
 
 def rewrite_by_month(spark: SparkSession, staged: DataFrame, root: str) -> MonthTable:

@@ -228,9 +228,9 @@ def fact_volume_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def write_batch_scratch_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces a scratch table with delivery batch 1's bar columns and returns it."""
-    location = f"{new_run_folder(spark, 'scratch')}/batch"
-    staging_jobs.write_scratch_table(read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, location)
-    return spark.read.parquet(location)
+    root = f"{new_run_folder(spark, 'scratch')}/batch"
+    table = staging_jobs.write_scratch_table(spark, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, root)
+    return table.read()
 
 
 def apply_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
