@@ -42,24 +42,36 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that occur two or more times in ``source`` and also in ``target`` (``keys`` + ``n_rows``).
+def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys (all parts non-null) that occur two or more times in ``source``, with ``n_rows``.
 
-    The source is aggregated on its keys first (partial aggregation before the shuffle), and only the
-    repeated keys are semi-joined to the key columns of the target.
+    Partial aggregation before the shuffle keeps a hot key to one row per partition.
     """
     keys = list(keys)
-    repeated = (
+    return (
         source.where(_all_keys_present(keys))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-    return repeated.join(target.select(*keys), on=keys, how="left_semi")
+
+
+def repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys that occur two or more times in ``source`` and also in ``target`` (``keys`` + ``n_rows``).
+
+    Only the repeated source keys are semi-joined to the key columns of the target.
+    """
+    keys = list(keys)
+    return repeated_keys(source, keys).join(target.select(*keys), on=keys, how="left_semi")
 
 
 def check_no_repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`RepeatedMatchingKeys` when the upsert of ``source`` into ``target`` is ambiguous."""
+    """Raise :class:`RepeatedMatchingKeys` when the upsert of ``source`` into ``target`` is ambiguous.
+
+    The source alone is checked first; the target is scanned only when the source repeats a key.
+    """
+    if not repeated_keys(source, keys).limit(1).collect():
+        return
     found = repeated_matching_keys(target, source, keys).limit(5).collect()
     if found:
         sample = ", ".join(str(tuple(r[k] for k in keys)) for r in found)
