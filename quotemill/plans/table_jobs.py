@@ -53,12 +53,14 @@ def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, tables_dir, LANDING_FILES), read_table(spark, tables_dir, LANDING_LINES)
 
 
-def _staging(spark: SparkSession, tables_dir: str, run: str, from_base: bool = True):
+def staging_in_run(spark: SparkSession, tables_dir: str, run: str, from_base: bool = True):
+    """A staging table in the run folder ``run``, starting from the folder's staging table (read-only)."""
     base = table_path(tables_dir, STAGED_PRICES) if from_base else None
     return staging_jobs.staging_table(spark, f"{run}/staging", base)
 
 
-def _fact(spark: SparkSession, tables_dir: str, run: str, from_base: bool = True):
+def fact_in_run(spark: SparkSession, tables_dir: str, run: str, from_base: bool = True):
+    """A fact table in the run folder ``run``, starting from the folder's fact table (read-only)."""
     base = table_path(tables_dir, FACT_PRICES) if from_base else None
     return fact_jobs.fact_table(spark, f"{run}/fact", base)
 
@@ -235,7 +237,7 @@ def write_batch_scratch_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def apply_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts delivery batch 1 into staging; an ambiguous batch leaves staging unchanged."""
-    staging = _staging(spark, tables_dir, new_run_folder(spark, "apply-batch"))
+    staging = staging_in_run(spark, tables_dir, new_run_folder(spark, "apply-batch"))
     try:
         staging_jobs.apply_batch(staging, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, DEFAULT_RUN_TS)
     except RepeatedMatchingKeys as err:
@@ -245,7 +247,7 @@ def apply_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reapply_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies delivery batch 1 twice, as a retry would, and returns staging after both attempts."""
-    staging = _staging(spark, tables_dir, new_run_folder(spark, "reapply-batch"))
+    staging = staging_in_run(spark, tables_dir, new_run_folder(spark, "reapply-batch"))
     staging_jobs.reapply_batch(
         staging, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, DEFAULT_RUN_TS, RETRY_RUN_TS
     )
@@ -254,7 +256,7 @@ def reapply_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_all_batches_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts every delivery batch into staging in one commit."""
-    staging = _staging(spark, tables_dir, new_run_folder(spark, "apply-all"))
+    staging = staging_in_run(spark, tables_dir, new_run_folder(spark, "apply-all"))
     try:
         staging_jobs.apply_all_batches(staging, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_RUN_TS)
     except RepeatedMatchingKeys as err:
@@ -264,7 +266,7 @@ def apply_all_batches_at_once(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def apply_price_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies every delivery batch in order, each stamped with its arrival time."""
-    staging = _staging(spark, tables_dir, new_run_folder(spark, "apply-in-order"))
+    staging = staging_in_run(spark, tables_dir, new_run_folder(spark, "apply-in-order"))
     staging_jobs.apply_batches_in_order(staging, read_table(spark, tables_dir, PRICE_BARS))
     return staging.read()
 
@@ -279,7 +281,7 @@ def rewrite_staging_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every selected landing file into staging."""
     run = new_run_folder(spark, "load-prices")
-    staging = _staging(spark, tables_dir, run)
+    staging = staging_in_run(spark, tables_dir, run)
     files, lines = _landing(spark, tables_dir)
     staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS)
     return staging.read()
@@ -288,7 +290,7 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_prices_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the first five selected landing files into staging."""
     run = new_run_folder(spark, "load-sample")
-    staging = _staging(spark, tables_dir, run)
+    staging = staging_in_run(spark, tables_dir, run)
     files, lines = _landing(spark, tables_dir)
     staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, limit=SAMPLE_FILES)
     return staging.read()
@@ -301,7 +303,7 @@ def refresh_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recomputes weekly means from staging since the cutoff and upserts them into the fact table."""
     run = new_run_folder(spark, "refresh-fact")
     staged = read_table(spark, tables_dir, STAGED_PRICES)
-    fact = _fact(spark, tables_dir, run)
+    fact = fact_in_run(spark, tables_dir, run)
     fact_jobs.refresh_fact_from(staged, fact, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
     return fact.read()
 
@@ -309,7 +311,7 @@ def refresh_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts weekly means of all delivery batches into the fact table."""
     run = new_run_folder(spark, "upsert-fact")
-    fact = _fact(spark, tables_dir, run)
+    fact = fact_in_run(spark, tables_dir, run)
     bars = delivery_bars(read_table(spark, tables_dir, PRICE_BARS))
     fact_jobs.refresh_fact_from(bars, fact, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
     return fact.read()
@@ -319,7 +321,7 @@ def load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the landing folder into staging, then refreshes the fact table from all of staging."""
     run = new_run_folder(spark, "load-and-refresh")
     files, lines = _landing(spark, tables_dir)
-    staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
     fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS)
     return fact.read()
 
@@ -328,8 +330,8 @@ def initial_load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run: builds staging and the fact table from the landing folder alone."""
     run = new_run_folder(spark, "initial-load")
     files, lines = _landing(spark, tables_dir)
-    staging = _staging(spark, tables_dir, run, from_base=False)
-    fact = _fact(spark, tables_dir, run, from_base=False)
+    staging = staging_in_run(spark, tables_dir, run, from_base=False)
+    fact = fact_in_run(spark, tables_dir, run, from_base=False)
     fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS)
     return fact.read()
 
@@ -342,7 +344,7 @@ def restart_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
     """
     run = new_run_folder(spark, "restart-refresh")
     files, lines = _landing(spark, tables_dir)
-    staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
     run_id = f"run:{landing.DEFAULT_FOLDER}:{DEFAULT_CUTOFF}:{DEFAULT_RUN_TS}"
     staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, tag=f"{run_id}:load")
     fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS, run_id=run_id)
@@ -352,7 +354,7 @@ def restart_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
 def refresh_fact_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies delivery batch 1 to staging, then refreshes only the fact months it touched."""
     run = new_run_folder(spark, "refresh-touched")
-    staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
     fact_jobs.refresh_touched_months(
         staging, fact, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, DEFAULT_RUN_TS
     )
@@ -362,7 +364,7 @@ def refresh_fact_touched_months(spark: SparkSession, tables_dir: str) -> DataFra
 def backfill_fact_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the fact table month by month from the cutoff, one commit per month."""
     run = new_run_folder(spark, "backfill")
-    staging, fact = _staging(spark, tables_dir, run), _fact(spark, tables_dir, run)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
     fact_jobs.backfill_by_month(staging, fact, run, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
     return fact.read()
 
