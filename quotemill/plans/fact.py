@@ -126,26 +126,28 @@ def backfill_by_month(
     """Rebuild the fact table one calendar month at a time, from the cutoff on, in month order.
 
     The weekly means of all months are computed in one aggregation and written once to a new
-    ``work_folder/means-<id>`` folder, partitioned by month; each month then reads only its own folder of means
-    and is upserted as its own commit, tagged ``<run_id>:<yyyy-MM>``. A restarted backfill skips the
-    months already committed. Returns the months processed by this call.
+    ``work_folder/means-<id>`` folder. The months not yet committed are merged with their fact rows
+    in one job (each month's result depends only on that month), written to a data folder that no
+    reader sees yet, and then committed one month at a time, in month order, each commit tagged
+    ``<run_id>:<yyyy-MM>``. A stop leaves every committed month in place, and a restarted backfill
+    skips them. Returns the months committed by this call.
     """
     staged = staging.read(min_month=_cutoff_month(cutoff))
     means_path = f"{work_folder}/means-{uuid.uuid4().hex[:12]}"
     means = weekly_price_means(staged, cutoff).withColumn("month", fact_month(F.col("year_week")))
     means.hint("rebalance", "month").write.partitionBy("month").parquet(means_path)
     spark = staging.spark
-    months = sorted(m for m in distinct_months(spark.read.parquet(means_path), F.col("month")) if m is not None)
+    all_means = spark.read.parquet(means_path)
+    months = sorted(m for m in distinct_months(all_means, F.col("month")) if m is not None)
     done = fact.tags()
-    processed = []
-    for month in months:
-        tag = f"{run_id}:{month}"
-        if tag in done:
-            continue
-        month_means = spark.read.schema(FACT_MEANS).parquet(f"{means_path}/month={month}")
-        upsert_means(fact, month_means, [month], run_ts, tag)
-        processed.append(month)
-    return processed
+    todo = [m for m in months if f"{run_id}:{m}" not in done]
+    if not todo:
+        return []
+    pending = all_means.where(F.col("month").isin(todo)).select(*FACT_MEANS.names)
+    folder = fact.write_months(upsert(fact.read(todo), pending, FACT_KEYS, MEAN_COLUMNS, run_ts))
+    for month in todo:
+        fact.publish(folder, [month], tag=f"{run_id}:{month}")
+    return todo
 
 
 def load_and_refresh_run(

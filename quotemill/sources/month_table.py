@@ -161,30 +161,37 @@ class MonthTable:
         return self.read(with_month=True).select(MONTH).distinct()
 
     # ---- writing ----------------------------------------------------------------------------
-    def commit_months(self, rows: DataFrame, months: Iterable[str | None], tag: str | None = None) -> int:
-        """Replace the content of ``months`` with ``rows`` in one commit; returns the new version.
+    def write_months(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new data folder, one sub-folder per month, and return the folder.
 
-        Every listed month must hold at least one row of ``rows``, and ``rows`` no row of another
-        month: callers list the months of the source they merge, so both hold by construction. The
-        write is rebalanced on the month (adaptive execution splits a large month into several
-        files and merges small ones), then partitioned into one folder per month.
+        Nothing is visible to readers until :meth:`publish` records months of this folder. The write
+        is rebalanced on the month (adaptive execution splits a large month into several files and
+        merges small ones), then partitioned into one folder per month.
         """
-        months = list(dict.fromkeys(months))
-        log = self._log()
-        version = 1 + max((r["version"] for r in log), default=0)
-        folder = f"{self.root}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
         frame = rows.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(MONTH, self.month_of())
-        (
-            frame.hint("rebalance", MONTH)
-            .write.mode("errorifexists")
-            .partitionBy(MONTH)
-            .parquet(folder)
-        )
-        entries = [(version, "month", m, _month_folder(folder, m), tag) for m in months]
+        frame.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        return folder
+
+    def publish(self, folder: str, months: Iterable[str | None], tag: str | None = None) -> int:
+        """Point ``months`` at their sub-folders of ``folder`` in one commit; returns its version.
+
+        Every listed month must hold rows in ``folder``. One small log file is the whole commit.
+        """
+        version = 1 + max((r["version"] for r in self._log()), default=0)
+        entries = [(version, "month", m, _month_folder(folder, m), tag) for m in dict.fromkeys(months)]
         entries.append((version, "commit", None, folder, tag))
         self._append_log(entries)
         return version
 
+    def commit_months(self, rows: DataFrame, months: Iterable[str | None], tag: str | None = None) -> int:
+        """Replace the content of ``months`` with ``rows`` in one commit; returns the new version.
+
+        Every listed month must hold at least one row of ``rows``, and ``rows`` no row of another
+        month: callers list the months of the source they merge, so both hold by construction.
+        """
+        return self.publish(self.write_months(rows), months, tag)
+
     def commit_tag(self, tag: str) -> None:
         """Record ``tag`` without changing any data (for a step that had nothing to write)."""
         version = 1 + max((r["version"] for r in self._log()), default=0)

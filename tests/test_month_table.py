@@ -88,3 +88,19 @@ def test_batches_apply_once_and_resume(spark):
     assert [o.skipped for o in outcomes] == [True, False]
     rows = sorted((r.date, r.close, r.created_at) for r in table.read().collect())
     assert rows == [(D(2019, 1, 2), 2.0, received + dt.timedelta(days=7)), (D(2019, 1, 3), 3.0, None)]
+
+
+def test_backfill_commits_each_month_and_resumes(spark):
+    from quotemill.plans import fact as fact_jobs
+
+    staging = staging_jobs.staging_table(spark, _root())
+    bars = [(D(2019, 1, 2), 1.0, 1.0, 1.0, 1.0, 10, "A"), (D(2019, 2, 4), 2.0, 2.0, 2.0, 2.0, 20, "A"),
+            (D(2019, 3, 4), 3.0, 3.0, 3.0, 3.0, 30, "A"), (D(2012, 3, 5), 4.0, 4.0, 4.0, 4.0, 40, "A")]
+    staging_jobs.upsert_bars(staging, _bars(spark, bars), RUN)
+    fact = fact_jobs.fact_table(spark, _root())
+    work = _root()
+    assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN) == ["2019-01", "2019-02", "2019-03"]
+    assert {t for t in fact.tags()} == {"backfill:2019-01", "backfill:2019-02", "backfill:2019-03"}
+    assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN) == []
+    got = sorted((r.year_week, r.volume, r.media_close) for r in fact.read().collect())
+    assert got == [("20190101", "10", 1.0), ("20190206", "20", 2.0), ("20190310", "30", 3.0)]
