@@ -373,3 +373,17 @@ def fact_refresh_preview(staged: DataFrame, fact: DataFrame, cutoff: str | dt.da
         F.sum("inserted").alias("inserted_groups"),
         F.sum("unchanged").alias("unchanged_fact_rows"),
     )
+
+
+def staging_duplicate_rows(staged: DataFrame) -> DataFrame:
+    """Per ticker and calendar month, staging rows that repeat another row exactly (all columns,
+    nulls alike): ``copies`` counts the rows beyond the first of each set, ``distinct_rows`` the sets.
+
+    A repeated row counts once more in every weekly mean and matches a source key once more in an
+    upsert. Identical rows are first counted per full row (a partial aggregate, so a row repeated a
+    million times reaches the shuffle once per partition).
+    """
+    sets = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return sets.groupBy("Name", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.sum(F.col("n") - 1).alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
+    )

@@ -380,3 +380,8 @@ def staging_month_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_refresh_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fact month, the groups a refresh from staging would recompute, update and insert."""
     return reports.fact_refresh_preview(read_table(spark, tables_dir, STAGED_PRICES), read_table(spark, tables_dir, FACT_PRICES))
+
+
+def staging_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and month, staging rows that exactly repeat another row."""
+    return reports.staging_duplicate_rows(read_table(spark, tables_dir, STAGED_PRICES))
