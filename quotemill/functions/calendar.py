@@ -1,8 +1,8 @@
 """Calendar labels of a trading date.
 
 The fact table's period label ``year_week`` is calendar year (4 digits), calendar month (2 digits)
-and ISO-8601 week (2 digits), zero padded and concatenated. It mixes two calendars on purpose of the
-original job: an ISO week that spans two months gets two labels (2018-01-31 is ``20180105``,
+and ISO-8601 week (2 digits), zero padded and concatenated. It mixes two calendars, and existing fact
+tables depend on that: an ISO week that spans two months gets two labels (2018-01-31 is ``20180105``,
 2018-02-01 is ``20180205``), and at year ends the label does not sort in time order (2016-01-01 is
 ``20160153``, 2018-12-31 is ``20181201``).
 

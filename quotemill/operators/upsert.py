@@ -1,4 +1,4 @@
-"""Key-matched upsert (the ``MERGE`` of the original job) as a DataFrame operator.
+"""Key-matched upsert (a SQL ``MERGE`` with update and insert branches) as a DataFrame operator.
 
 Semantics, for match key ``keys`` and update columns ``update_cols``:
 

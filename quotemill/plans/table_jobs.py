@@ -7,7 +7,7 @@ tables in ``tables_dir``: they start a new staging or fact table in a fresh fold
 work folder (``spark.checkpoint.dir``) with the given table as its read-only base, commit their
 changes there, and return the resulting table read back from storage.
 
-Parameters take the defaults of the original job: the ``landing/prices/`` folder, the 2013-01-01
+Parameters take the library's defaults: the ``landing/prices/`` folder, the 2013-01-01
 cutoff, a five-file sample, delivery batch 1, and :data:`DEFAULT_RUN_TS` as the run time.
 """
 

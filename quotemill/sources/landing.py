@@ -11,7 +11,7 @@ parallel: no file is read on the driver, and a file's header reaches its lines t
 ``file_id``. The per-file header table is broadcast when the number of selected files is below a
 measured limit; beyond it the join shuffles.
 
-Selection rule (the original job's): ``file_name`` matches the unanchored, case-sensitive regular
+Selection rule: ``file_name`` matches the unanchored, case-sensitive regular
 expression ``.csv`` (any character, then ``csv``: ``a.csv.bak``, ``a_csv.txt`` and ``a (1).csv``
 match, ``A.CSV`` does not), the name does not start with ``_`` or ``.``, and the file is not empty.
 
