@@ -1,4 +1,4 @@
--- Fact table after loading every selected landing file into staging and refreshing from all of staging, run time 2019-04-03 00:00:00.
+-- Fact table after loading every selected landing file into staging and refreshing from all of staging, run time 2019-04-03 00:00:00; unchanged when the load fails.
 WITH sel AS (
   SELECT file_id, file_name FROM landing_files
   WHERE folder = 'landing/prices/' AND regexp_matches(file_name, '.csv') AND NOT starts_with(file_name, '_')
@@ -65,6 +65,13 @@ staging AS (
   FROM bars s
   WHERE NOT EXISTS (SELECT 1 FROM staged_prices t WHERE s.date = t.date AND s.volume = t.volume AND s.Name = t.Name)
 ),
+fail AS (
+  SELECT EXISTS (
+    SELECT 1 FROM bars s
+    WHERE s.date IS NOT NULL AND s.volume IS NOT NULL AND s.Name IS NOT NULL
+      AND EXISTS (SELECT 1 FROM staged_prices t WHERE s.date = t.date AND s.volume = t.volume AND s.Name = t.Name)
+    GROUP BY s.date, s.volume, s.Name HAVING count(*) > 1) AS failed
+),
 src AS (
   SELECT strftime(date, '%Y%m') || lpad(CAST(week(date) AS VARCHAR), 2, '0') AS year_week,
          Name, CAST(volume AS VARCHAR) AS volume,
@@ -75,7 +82,8 @@ src AS (
   FROM staging
   WHERE date >= DATE '2013-01-01' AND Name IS NOT NULL AND volume IS NOT NULL
   GROUP BY 1, 2, 3
-)
+),
+refreshed AS (
 SELECT f.year_week, f.Name, f.volume,
        CASE WHEN s.year_week IS NULL THEN f.media_open ELSE s.media_open END AS media_open,
        CASE WHEN s.year_week IS NULL THEN f.media_close ELSE s.media_close END AS media_close,
@@ -88,3 +96,7 @@ UNION ALL
 SELECT s.*, CAST(NULL AS TIMESTAMP) AS created_at
 FROM src s
 WHERE NOT EXISTS (SELECT 1 FROM fact_prices f WHERE s.year_week = f.year_week AND s.volume = f.volume AND s.Name = f.Name)
+)
+SELECT * FROM refreshed WHERE NOT (SELECT failed FROM fail)
+UNION ALL
+SELECT * FROM fact_prices WHERE (SELECT failed FROM fail)

@@ -283,7 +283,10 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "load-prices")
     staging = staging_in_run(spark, tables_dir, run)
     files, lines = _landing(spark, tables_dir)
-    staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS)
+    try:
+        staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS)
+    except RepeatedMatchingKeys as err:
+        log.error("load not applied: %s", err)
     return staging.read()
 
 
@@ -292,7 +295,10 @@ def load_prices_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "load-sample")
     staging = staging_in_run(spark, tables_dir, run)
     files, lines = _landing(spark, tables_dir)
-    staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, limit=SAMPLE_FILES)
+    try:
+        staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, limit=SAMPLE_FILES)
+    except RepeatedMatchingKeys as err:
+        log.error("sample load not applied: %s", err)
     return staging.read()
 
 
@@ -322,7 +328,10 @@ def load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "load-and-refresh")
     files, lines = _landing(spark, tables_dir)
     staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
-    fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS)
+    try:
+        fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS)
+    except RepeatedMatchingKeys as err:
+        log.error("load failed, fact table not refreshed: %s", err)
     return fact.read()
 
 
@@ -346,18 +355,25 @@ def restart_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
     files, lines = _landing(spark, tables_dir)
     staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
     run_id = f"run:{landing.DEFAULT_FOLDER}:{DEFAULT_CUTOFF}:{DEFAULT_RUN_TS}"
-    staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, tag=f"{run_id}:load")
-    fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS, run_id=run_id)
+    try:
+        staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, tag=f"{run_id}:load")
+        fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS, run_id=run_id)
+    except RepeatedMatchingKeys as err:
+        log.error("load failed, fact table not refreshed: %s", err)
     return fact.read()
 
 
 def refresh_fact_touched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies delivery batch 1 to staging, then refreshes only the fact months it touched."""
+    """Applies delivery batch 1 to staging, then refreshes only the fact months it touched; an
+    ambiguous batch fails the job before either table changes."""
     run = new_run_folder(spark, "refresh-touched")
     staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
-    fact_jobs.refresh_touched_months(
-        staging, fact, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, DEFAULT_RUN_TS
-    )
+    try:
+        fact_jobs.refresh_touched_months(
+            staging, fact, read_table(spark, tables_dir, PRICE_BARS), DEFAULT_BATCH, DEFAULT_RUN_TS
+        )
+    except RepeatedMatchingKeys as err:
+        log.error("batch %s not applied, fact table not refreshed: %s", DEFAULT_BATCH, err)
     return fact.read()
 
 
