@@ -2,9 +2,9 @@
 
 Spark cannot ``MERGE`` into a Parquet table, and overwriting a Parquet path that the same job reads
 deletes the input before it is read. This table therefore never overwrites: each commit writes the
-rewritten months to a fresh folder (``data/v<version>-<id>/month=<yyyy-MM>/``, partitioned by month
-with ``partitionBy``) and then appends one small JSON file to the commit log (``_log/``) that points
-those months at the new folder. Readers list the log, take the newest folder of each month and read
+rewritten months to a fresh folder (``data/<id>/month=<yyyy-MM>/``, partitioned by month with
+``partitionBy``) and then appends one small JSON file to the commit log (``_log/``) that points those
+months at the new folder. One data folder may be published in several commits, one month at a time. Readers list the log, take the newest folder of each month and read
 only those folders.
 
 * A job that fails or is stopped before its log file lands leaves the table exactly as it was: the
