@@ -112,6 +112,12 @@ def file_ticker_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_reports.file_ticker_mismatch(*_landing(spark, tables_dir))
 
 
+def load_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading the landing folder into staging would change, without loading it."""
+    files, lines = _landing(spark, tables_dir)
+    return landing_reports.load_change_summary(files, lines, read_table(spark, tables_dir, STAGED_PRICES))
+
+
 def landing_size_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed size of each landing file against the bytes of its lines."""
     return landing_reports.landing_size_check(*_landing(spark, tables_dir))
