@@ -9,6 +9,8 @@ tables depend on that: an ISO week that spans two months gets two labels (2018-0
 Everything here is a built-in Spark expression, so it stays inside whole-stage code generation.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,23 @@ def fact_month(label: Column) -> Column:
     """The ``yyyy-MM`` month of a fact row, from its ``year_week``; null unless the label starts
     with six digits (a malformed label keeps its row in the null month)."""
     return F.when(label.rlike("^[0-9]{6}"), year_week_month(label))
+
+
+def date_month_range(date: Column, month: str | None) -> Column:
+    """Rows of calendar month ``month`` (``yyyy-MM``; null dates for ``None``) as a date range,
+    a predicate Parquet can push down."""
+    if month is None:
+        return date.isNull()
+    first = dt.date(int(month[:4]), int(month[5:7]), 1)
+    following = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    return (date >= F.lit(first)) & (date < F.lit(following))
+
+
+def label_month_range(label: Column, month: str | None) -> Column:
+    """Fact rows of month ``month`` as a text range on ``year_week`` (labels start ``yyyyMM``); the
+    null month holds null and malformed labels."""
+    if month is None:
+        return label.isNull() | ~label.rlike("^[0-9]{6}")
+    prefix = month[:4] + month[5:7]
+    following = prefix[:-1] + chr(ord(prefix[-1]) + 1)
+    return (label >= F.lit(prefix)) & (label < F.lit(following))

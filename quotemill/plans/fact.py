@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.calendar import fact_month, month_text
+from quotemill.functions.calendar import fact_month, label_month_range, month_text
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff, weekly_price_means
 from quotemill.operators.upsert import upsert
 from quotemill.schemas import FACT, FACT_KEYS, FACT_MEANS, MEAN_COLUMNS
@@ -25,7 +25,14 @@ from quotemill.plans import staging as staging_jobs
 
 def fact_table(spark: SparkSession, root: str, base: str | None = None) -> MonthTable:
     """The fact table at ``root``, laid out by the month of ``year_week``; ``base`` as for staging."""
-    return MonthTable(spark, root, FACT, lambda: fact_month(F.col("year_week")), base)
+    return MonthTable(
+        spark,
+        root,
+        FACT,
+        lambda: fact_month(F.col("year_week")),
+        base,
+        lambda m: label_month_range(F.col("year_week"), m),
+    )
 
 
 def _cutoff_month(cutoff: str | dt.date) -> str:

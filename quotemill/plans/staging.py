@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.calendar import month_text
+from quotemill.functions.calendar import date_month_range, month_text
 from quotemill.operators.upsert import RepeatedMatchingKeys, check_no_repeated_matching_keys, upsert
 from quotemill.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS, STAGING, STAGING_KEYS
 from quotemill.sources import landing
@@ -34,7 +34,9 @@ def staging_table(spark: SparkSession, root: str, base: str | None = None) -> Mo
 
     ``base`` is an existing Parquet staging table to start from; it is read in place, never changed.
     """
-    return MonthTable(spark, root, STAGING, lambda: month_text(F.col("date")), base)
+    return MonthTable(
+        spark, root, STAGING, lambda: month_text(F.col("date")), base, lambda m: date_month_range(F.col("date"), m)
+    )
 
 
 @dataclasses.dataclass

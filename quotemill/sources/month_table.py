@@ -48,7 +48,8 @@ class MonthTable:
 
     ``month_of`` maps the table's columns to the month text (``yyyy-MM``, or null) that decides a
     row's folder; it must depend only on match-key columns, so that an upsert never moves a row
-    between months.
+    between months. ``month_range``, when given, states one month as a plain comparison on a stored
+    column (a date or text range) that Parquet can use to skip row groups of the base table.
     """
 
     def __init__(
@@ -58,12 +59,14 @@ class MonthTable:
         schema: T.StructType,
         month_of: Callable[[], Column],
         base: str | None = None,
+        month_range: Callable[[str | None], Column] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.month_of = month_of
         self.base = base
+        self.month_range = month_range
         self._entries: list | None = None
 
     # ---- commit log -------------------------------------------------------------------------
@@ -151,6 +154,8 @@ class MonthTable:
                     keep = keep & F.coalesce(base_filter, F.lit(False))
                 elif base_months is not None:
                     keep = keep & _in(month, base_months)
+                    if self.month_range is not None:
+                        base = base.where(_any(self.month_range(m) for m in sorted(base_months, key=str)))
                 rows = rows.unionByName(base.where(keep))
         if with_month:
             rows = rows.withColumn(MONTH, self.month_of())
@@ -206,6 +211,13 @@ def _month_folder(folder: str, month: str | None) -> str:
     return f"{folder}/{MONTH}={NULL_PARTITION if month is None else month}"
 
 
+def _any(conditions) -> Column:
+    result = F.lit(False)
+    for cond in conditions:
+        result = result | cond
+    return result
+
+
 def _in(month: Column, months: set) -> Column:
     named = [m for m in months if m is not None]
     cond = month.isin(named) if named else F.lit(False)
