@@ -63,3 +63,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, weekly_price_means(bars.coalesce(1)).collect()), key=str)
     many = sorted(map(tuple, weekly_price_means(bars.repartition(7)).collect()), key=str)
     assert one == many
+
+
+def test_month_ranges_select_exactly_one_month(spark):
+    from quotemill.functions.calendar import date_month_range, fact_month, label_month_range, month_text
+
+    days = spark.range(0, 800).select(F.date_add(F.lit(D(2018, 11, 1)), F.col("id").cast("int")).alias("d"))
+    for month in ("2018-12", "2019-01", "2019-09", "2019-10"):
+        by_range = {r.d for r in days.where(date_month_range(F.col("d"), month)).collect()}
+        by_text = {r.d for r in days.where(month_text(F.col("d")) == month).collect()}
+        assert by_range == by_text
+    labels = spark.createDataFrame(
+        [("20181252",), ("20190101",), ("20190905",), ("20190940",), ("2019",), (None,), ("201910xx",)], "label string"
+    )
+    for month in ("2018-12", "2019-01", "2019-09", None):
+        by_range = {r.label for r in labels.where(label_month_range(F.col("label"), month)).collect()}
+        by_month = {r.label for r in labels.where(fact_month(F.col("label")).eqNullSafe(F.lit(month))).collect()}
+        assert by_range == by_month
