@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import broadcast_if_small
+from quotemill.operators.joins import BROADCAST_ROW_LIMIT
 from quotemill.schemas import BAR_COLUMNS
 
 DEFAULT_FOLDER = "landing/prices/"
@@ -91,14 +91,24 @@ def first_files(selected: DataFrame, n: int = 5) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(ranked).cast("int"))
 
 
-def headers(selected: DataFrame, lines: DataFrame) -> DataFrame:
+def _few_files(selected: DataFrame) -> bool:
+    return selected.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
+
+def headers(selected: DataFrame, lines: DataFrame, few_files: bool | None = None) -> DataFrame:
     """Header of each selected file: file_id, file_name, header, columns, and per standard column
-    its 1-based position in ``columns`` (0 when absent) as ``pos_<name>``."""
+    its 1-based position in ``columns`` (0 when absent) as ``pos_<name>``.
+
+    ``few_files`` says whether the selected files are few enough to broadcast (counted when not given).
+    """
+    if few_files is None:
+        few_files = _few_files(selected)
     chosen = selected.select("file_id", "file_name")
     first = lines.where(F.col("line_no") == 1).select(
         "file_id", strip_carriage_return(F.col("line")).alias("header")
     )
-    found = first.join(broadcast_if_small(chosen.select("file_id")), "file_id")
+    ids = chosen.select("file_id")
+    found = first.join(F.broadcast(ids) if few_files else ids, "file_id")
     layout = chosen.join(found, "file_id", "left")
     layout = layout.withColumn("columns", F.split(F.col("header"), ",", -1))
     return layout.select(
@@ -139,7 +149,10 @@ def parse(selected: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: file_id, file_name, line_no, line, the seven bar columns and ``reason`` (null for a line
     that loads). The header table is joined to the lines on ``file_id``.
     """
-    layout = broadcast_if_small(headers(selected, lines).drop("header", "columns"), measure=selected)
+    few_files = _few_files(selected)
+    layout = headers(selected, lines, few_files).drop("header", "columns")
+    if few_files:
+        layout = F.broadcast(layout)
     text = strip_carriage_return(F.col("line"))
     data = lines.where(F.col("line_no") > 1).withColumn("text", text).where(F.col("text") != "")
     rows = data.join(layout, "file_id").withColumn("fields", F.split(F.col("text"), ",", -1))
