@@ -1 +1,10 @@
-"""The jobs a data team runs over the price tables, and the reports that check them."""
+"""The jobs a data team runs over the price tables, and the reports that check them.
+
+* ``staging``         - file loads and delivery-batch upserts into the staging table.
+* ``fact``            - fact refresh: full, touched months, month by month, after a load.
+* ``reports``         - checks of staging, deliveries and the fact table.
+* ``landing_reports`` - checks of the landing folder, run before a load.
+* ``table_jobs``      - every job and report over a folder of price tables, ``(spark, tables_dir)``.
+
+The ``.sql`` files beside these modules state queries in SQL for DuckDB; tests compare them.
+"""
