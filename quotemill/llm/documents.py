@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,11 +39,12 @@ def map_texts(
     text: str,
     keep: list[str],
     results: str,
-    compute: Callable[[list[bytes | None]], list[pa.Array]],
+    compute: Callable[[pa.BinaryArray], list[pa.Array]],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``compute`` to the whole texts of ``docs``, in batches, without a shuffle.
 
-    ``compute`` gets UTF-8 texts (None for null) and returns one array for each field of the DDL string
+    ``compute`` gets UTF-8 texts (null for null) and returns one array for each field of the DDL string
     ``results``. The output has these fields after ``document``, a struct of the columns in ``keep``,
     so input columns never clash with results. An empty table gives an empty table.
     """
@@ -54,8 +56,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts_of(batch, 1, BATCH_BYTES):
-                columns = compute(part.column(1).to_pylist())
+            for part in parts_of(batch, 1, batch_bytes):
+                columns = compute(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["document", *found.names])
 
     return source.mapInArrow(run, StructType([source.schema["document"], *found.fields]))
@@ -64,8 +66,7 @@ def map_texts(
 def parts_of(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose binary column holds at most ``most`` bytes, or one row."""
     size, first = 0, 0
-    for i, value in enumerate(batch.column(column)):
-        n = value.as_buffer().size if value.is_valid else 0
+    for i, n in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
         if size + n > most and i > first:
             yield batch.slice(first, i - first)
             size, first = 0, i

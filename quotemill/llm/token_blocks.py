@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import read_documents
-from quotemill.llm.tokens import encoded_documents
+from quotemill.llm.documents import parts_of, read_documents
+from quotemill.llm.tokens import BATCH_BYTES, text_encoder
 from quotemill.session import new_run_folder
 
 BLOCK = 512
@@ -105,10 +105,11 @@ def write_token_blocks(docs: DataFrame, folder: str, end_id: int = END_ID, token
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
 
-        for batch in batches:
-            for doc, ids in zip(batch["document"], batch["ids"]):
-                ids = ids.as_py()
-                doc_ids.append(doc["doc_id"].as_py())
+        encode, end = text_encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
+        for part in (part for batch in batches for part in parts_of(batch, 1, BATCH_BYTES)):
+            for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1).cast(pa.string()))):
+                ids += end
+                doc_ids.append(doc_id)
                 sizes.append(len(ids) // 4)
                 data.append(ids)
                 held += sizes[-1]
@@ -120,9 +121,7 @@ def write_token_blocks(docs: DataFrame, folder: str, end_id: int = END_ID, token
             yield row()
 
     names = [field.split()[0] for field in SEGMENTS.split(", ")]
-    encoded_documents(ordered, end_id, keep=["doc_id"], tokenizer_file=tokenizer_file).mapInArrow(
-        write, SEGMENTS
-    ).write.parquet(folder)
+    ordered.select("doc_id", F.col("text").cast("binary")).mapInArrow(write, SEGMENTS).write.parquet(folder)
 
 
 def read_token_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,34 @@
 """Token ids of whole texts, with a bounded store of words already encoded.
 
 Merging bytes into tokens is by far the slowest step, and words repeat. No token of a byte-level
-vocabulary with the usual split pattern reaches across the start of a single space, so a text is encoded
-word by word, and frequent words only once in the life of a Python worker.
+vocabulary with the usual split pattern reaches across the start of a single space, so texts are cut
+into words there, each different word of a batch is looked up once, and a frequent one is encoded only
+once in the life of a Python worker.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.documents import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words, and parts of words, that a Python worker remembers; about 300 bytes each.
-MOST_WORDS = 700_000
-#: White space other than a space or a line feed, and characters that libraries do not agree about.
-ODD_SPACE = re.compile("[^\\S \n]|[\u180e\u200b\ufeff]")
+#: Words, and parts of words, that a Python worker remembers; about 250 bytes each.
+MOST_WORDS = 400_000
+BATCH_BYTES = 8 << 20
+#: Words whose ids are put together at once.
+SLICE_WORDS = 1 << 19
+#: Runs of spaces, and white space that libraries do not agree about: such texts are encoded as they are.
+ODD_SPACE = (
+    r"  | \n|[\t\r\v\f\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+)
 
 
 class _Parts(dict):
@@ -39,7 +45,7 @@ class _Parts(dict):
 
 
 class TextEncoder(dict):
-    """Ids of texts as little-endian 32-bit integers; as a dict, ids of words after a space."""
+    """Encodes texts to little-endian 32-bit ids; as a dict, it holds the ids of words after a space."""
 
     def __init__(self, file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -65,12 +71,32 @@ class TextEncoder(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The same ids as ``Tokenizer.encode`` without special tokens gives for the whole text."""
-        if "  " in text or " \n" in text or ODD_SPACE.search(text):
-            return self.whole(text)
-        first, *words = text.split(" ")
-        return self.word(first) + b"".join(map(self.__getitem__, words))
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids that ``Tokenizer.encode`` without special tokens gives for each whole text; none for null."""
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, ODD_SPACE)
+        split = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        firsts, ends = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
+        words = split.flatten().dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64) if len(words) else np.zeros(0, np.int64)
+        first = split.flatten().take(pa.array(firsts)).to_pylist()
+        known = [self[w] for w in words.dictionary.to_pylist()] + [self.word(w) for w in first]
+        codes[firsts] = len(words.dictionary) + np.arange(len(first))
+        pool = np.frombuffer(b"".join(known), "<u4")
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        start = np.cumsum(size) - size
+        done = []
+        for k in range(0, len(codes), SLICE_WORDS):
+            part = codes[k : k + SLICE_WORDS]
+            sizes = size[part]
+            skip = start[part] - (np.cumsum(sizes) - sizes)
+            done.append(pool[np.repeat(skip, sizes) + np.arange(sizes.sum())])
+        data = (np.concatenate(done) if done else pool).tobytes()
+        place = np.concatenate([[0], np.cumsum(size[codes])]) * 4
+        ids = [data[a:b] for a, b in zip(place[firsts].tolist(), place[ends].tolist())]
+        for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+            ids[i] = self.whole(texts[int(i)].as_py())
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -86,13 +112,12 @@ def encoded_documents(
     32-bit) of its whole text with ``end_id`` after it. A null or empty text has the end id only."""
     end = np.array([end_id], "<u4").tobytes()
 
-    def compute(texts: list[bytes | None]) -> list[pa.Array]:
-        encode = text_encoder(tokenizer_file).encode
-        return [pa.array([encode(t.decode()) + end if t else end for t in texts], pa.binary())]
+    def compute(texts: pa.BinaryArray) -> list[pa.Array]:
+        return [pa.array([ids + end for ids in text_encoder(tokenizer_file).encode(texts.cast(pa.string()))], pa.binary())]
 
-    return map_texts(docs, text, keep or docs.columns, "ids binary", compute)
+    return map_texts(docs, text, keep or docs.columns, "ids binary", compute, BATCH_BYTES)
 
 
-def n_ids(ids: str = "ids"):
+def n_ids(ids: str = "ids") -> Column:
     """How many ids a binary column holds."""
     return (F.octet_length(ids) / 4).cast("long")
