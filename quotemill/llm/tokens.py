@@ -9,6 +9,7 @@ once in the life of a Python worker.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,10 +22,8 @@ from quotemill.llm.documents import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words, and parts of words, that a Python worker remembers; about 250 bytes each.
-MOST_WORDS = 400_000
-BATCH_BYTES = 8 << 20
-#: Words whose ids are put together at once.
-SLICE_WORDS = 1 << 19
+MOST_WORDS = 500_000
+BATCH_BYTES = 16 << 20
 #: Runs of spaces, and white space that libraries do not agree about: such texts are encoded as they are.
 ODD_SPACE = (
     r"  | \n|[\t\r\v\f\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
@@ -38,7 +37,7 @@ class _Parts(dict):
         self.model = model
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
+        ids = array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
         if len(self) < MOST_WORDS:
             self[part] = ids
         return ids
@@ -55,6 +54,7 @@ class TextEncoder(dict):
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts = _Parts(self.tokenizer.model)
+        self.feed = self.split("\n")[0][0]
 
     def whole(self, text: str) -> bytes:
         """Encode without the store."""
@@ -65,11 +65,30 @@ class TextEncoder(dict):
             return self.whole(word)
         return b"".join([self.parts[part] for part, _ in self.split(word)])
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.word(f" {word}")
-        if len(self) < MOST_WORDS:
-            self[word] = ids
-        return ids
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it."""
+        known = list(map(self.get, words))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        lines = [i for i in new if words[i] and "\n" not in words[i]]
+        text = "".join(f"\n {words[i]}" for i in lines)
+        if any(t in text for t in self.added):
+            lines, text = [], ""
+        # One call splits all new words; each follows a line feed of its own.
+        parts, own = self.parts, []
+        at = iter(lines)
+        for part, _ in self.split(text)[1:] if text else ():
+            if part == self.feed:
+                known[next(at)], own = b"".join(own), []
+            else:
+                own.append(parts[part])
+        for i in at:
+            known[i] = b"".join(own)
+        for i in new:
+            if known[i] is None:
+                known[i] = self.word(f" {words[i]}")
+            if len(self) < MOST_WORDS:
+                self[words[i]] = known[i]
+        return known
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids that ``Tokenizer.encode`` without special tokens gives for each whole text; none for null."""
@@ -80,20 +99,12 @@ class TextEncoder(dict):
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64) if len(words) else np.zeros(0, np.int64)
         first = split.flatten().take(pa.array(firsts)).to_pylist()
-        known = [self[w] for w in words.dictionary.to_pylist()] + [self.word(w) for w in first]
+        known = self.words(words.dictionary.to_pylist()) + [self.word(w) for w in first]
         codes[firsts] = len(words.dictionary) + np.arange(len(first))
-        pool = np.frombuffer(b"".join(known), "<u4")
-        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        start = np.cumsum(size) - size
-        done = []
-        for k in range(0, len(codes), SLICE_WORDS):
-            part = codes[k : k + SLICE_WORDS]
-            sizes = size[part]
-            skip = start[part] - (np.cumsum(sizes) - sizes)
-            done.append(pool[np.repeat(skip, sizes) + np.arange(sizes.sum())])
-        data = (np.concatenate(done) if done else pool).tobytes()
-        place = np.concatenate([[0], np.cumsum(size[codes])]) * 4
-        ids = [data[a:b] for a, b in zip(place[firsts].tolist(), place[ends].tolist())]
+        together = pa.array(known, pa.large_binary()).take(pa.array(codes))
+        place = np.frombuffer(together.buffers()[1], np.int64, len(codes) + 1)
+        data = memoryview(together.buffers()[2] or b"")
+        ids = [bytes(data[a:b]) for a, b in zip(place[firsts].tolist(), place[ends].tolist())]
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
             ids[i] = self.whole(texts[int(i)].as_py())
         return ids
