@@ -39,25 +39,27 @@ def map_texts(
     text: str,
     keep: list[str],
     results: str,
-    compute: Callable[[pa.BinaryArray], list[pa.Array]],
+    compute: Callable[..., list[pa.Array]],
     batch_bytes: int = BATCH_BYTES,
+    using: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply ``compute`` to the whole texts of ``docs``, in batches, without a shuffle.
 
-    ``compute`` gets UTF-8 texts (null for null) and returns one array for each field of the DDL string
+    ``compute`` gets UTF-8 texts (null for null) and the columns in ``using``, and returns one array for each field of the DDL string
     ``results``. The output has these fields after ``document``, a struct of the columns in ``keep``,
     so input columns never clash with results. An empty table gives an empty table.
     """
     source = docs.select(
         F.struct(*[docs[c] for c in keep]).alias("document") if keep else F.struct(F.lit(0).alias("none")).alias("document"),
         docs[text].cast("binary").alias("text"),
+        *[docs[c] for c in using],
     )
     found = StructType.fromDDL(results)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts_of(batch, 1, batch_bytes):
-                columns = compute(part.column(1))
+                columns = compute(*part.columns[1:])
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["document", *found.names])
 
     return source.mapInArrow(run, StructType([source.schema["document"], *found.fields]))

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from quotemill.llm.documents import map_texts, read_documents
 
 FEATURES = 1 << 20
-PREFIX_BYTES = 5
+PREFIX_BYTES = 4
 #: Labelled documents the model is fitted on at most.
 SAMPLE_DOCUMENTS = 12_000
 EPOCHS = 12
 BATCH = 64
-RATE = 0.05
+RATE = 0.1
 SHRINK = 1e-5
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -56,19 +56,20 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, epochs: int = EPOCHS, seed:
     top = max(1, int(grades.max()) if len(grades) else 1)
     share = np.array([(np.sum(grades > k) + 0.5) / (len(grades) + 1) for k in range(top)])
     model = OrdinalModel(np.zeros(FEATURES), np.log((1 - share) / share))
+    scale = _contrast(rows, grades > 0)
     seen, seen_cut = np.full(FEATURES, 1e-6), np.full(top, 1e-6)
     order = np.random.default_rng(seed)
     for _ in range(epochs if len(rows) else 0):
         for batch in np.array_split(order.permutation(len(rows)), -(-len(rows) // BATCH)):
             sizes = [len(rows[i]) for i in batch]
             flat, of = np.concatenate([rows[i] for i in batch]), np.repeat(np.arange(len(batch)), sizes)
-            score = np.bincount(of, model.weights[flat], len(batch))
+            score = np.bincount(of, model.weights[flat] * scale[flat], len(batch))
             y, cuts = grades[batch], np.concatenate([[-np.inf], model.thresholds, [np.inf]])
             # P(y) = upper - lower, both sigmoids of a threshold less the score.
             upper, lower = (1 / (1 + np.exp(-np.clip(cuts[y + k] - score, -30, 30))) for k in (1, 0))
             slope = 1 - upper - lower  # of the negative log likelihood, by the score
             used, where = np.unique(flat, return_inverse=True)
-            step = np.bincount(where, slope[of]) + SHRINK * model.weights[used] * len(batch)
+            step = np.bincount(where, slope[of]) * scale[used] + SHRINK * model.weights[used] * len(batch)
             seen[used] += step**2
             model.weights[used] -= RATE * step / np.sqrt(seen[used])
             width = np.maximum(upper - lower, 1e-9)
@@ -77,9 +78,21 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, epochs: int = EPOCHS, seed:
             np.add.at(cut_step, y, lower * (1 - lower) / width)
             seen_cut += cut_step[1:-1] ** 2
             model.thresholds = np.sort(model.thresholds - RATE * cut_step[1:-1] / np.sqrt(seen_cut))
+    model.weights *= scale
     return model
 
 
+def _contrast(rows: list[np.ndarray], graded: np.ndarray) -> np.ndarray:
+    """How far each feature's log odds between graded and other texts are from even; steps grow with it, so a
+    few telling words outweigh thousands of common ones."""
+    counts = []
+    for side in (True, False):
+        own = [r for r, g in zip(rows, graded) if g == side]
+        counts.append((np.bincount(np.concatenate(own), minlength=FEATURES) if own else np.zeros(FEATURES)) + 1.0)
+        counts[-1] /= len(own) + 2
+    return np.abs(np.log(counts[0] / counts[1]))
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, grade: str, text: str = "text", most: int = SAMPLE_DOCUMENTS) -> OrdinalModel:
     """Fit on at most ``most`` labelled documents, chosen by a hash of their id; null ids, texts and grades are left out."""
     chosen = labels.select(F.col("doc_id").alias("labelled"), F.col(grade).cast("int").alias("grade")).dropna()
