@@ -159,9 +159,9 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
 
     opened = long.join(marks.where(F.exists("marks", lambda m: m["open"])), "key")
     strings = map_texts(opened, "text", ["key"], "strings array<struct<string:long,n:long>>", _open_strings, using=("marks",))
-    strings = stored(strings.select("document.key", F.inline("strings")), "open-strings")
-    often = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
-    often = strings.join(often, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
+    strings = strings.select("document.key", F.inline("strings"))
+    often = strings.withColumn("n", F.sum("n").over(Window.partitionBy("string"))).where("n > 1")
+    often = often.groupBy("key").agg(F.collect_set("string").alias("strings"))
     marks = stored(marks.join(often, "key", "left"), "repeats")
     return map_texts(
         keyed.join(marks, "key", "left"), "text", ["document"],
