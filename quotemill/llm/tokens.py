@@ -22,8 +22,8 @@ from quotemill.llm.documents import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words, and parts of words, that a Python worker remembers; about 250 bytes each.
-MOST_WORDS = 500_000
-BATCH_BYTES = 16 << 20
+MOST_WORDS = 350_000
+BATCH_BYTES = 8 << 20
 #: Runs of spaces, and white space that libraries do not agree about: such texts are encoded as they are.
 ODD_SPACE = (
     r"  | \n|[\t\r\v\f\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
