@@ -154,7 +154,9 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
     found = map_texts(long, "text", ["key"], ANCHORS, _anchors).select("document.key", F.inline("anchors"))
     same, near = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     found = found.withColumn("open", F.min("around").over(same) != F.max("around").over(same))
-    found = found.withColumn("repeated", F.sum("n").over(near) > 1).where("open or repeated")
+    # Of equal surroundings one text sends its strings; the others need no answer.
+    found = found.withColumn("repeated", F.sum("n").over(near) > 1)
+    found = found.withColumn("open", F.col("open") & (F.col("key") == F.min("key").over(near))).where("open or repeated")
     marks = stored(found.groupBy("key").agg(F.collect_set(F.struct("around", "open", "repeated")).alias("marks")), "repeat-marks")
 
     opened = long.join(marks.where(F.exists("marks", lambda m: m["open"])), "key")
