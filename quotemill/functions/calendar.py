@@ -49,21 +49,23 @@ def fact_month(label: Column) -> Column:
     return F.when(label.rlike("^[0-9]{6}"), year_week_month(label))
 
 
-def date_month_range(date: Column, month: str | None) -> Column:
-    """Rows of calendar month ``month`` (``yyyy-MM``; null dates for ``None``) as a date range,
+def date_month_range(date: Column, month: str | None, last: str | None = None) -> Column:
+    """Rows of calendar months ``month`` to ``last`` (``yyyy-MM``; null dates for ``None``) as a date range,
     a predicate Parquet can push down."""
     if month is None:
         return date.isNull()
     first = dt.date(int(month[:4]), int(month[5:7]), 1)
-    following = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    end = dt.date(int((last or month)[:4]), int((last or month)[5:7]), 1)
+    following = dt.date(end.year + end.month // 12, end.month % 12 + 1, 1)
     return (date >= F.lit(first)) & (date < F.lit(following))
 
 
-def label_month_range(label: Column, month: str | None) -> Column:
-    """Fact rows of month ``month`` as a text range on ``year_week`` (labels start ``yyyyMM``); the
+def label_month_range(label: Column, month: str | None, last: str | None = None) -> Column:
+    """Fact rows of months ``month`` to ``last`` as a text range on ``year_week`` (labels start ``yyyyMM``); the
     null month holds null and malformed labels."""
     if month is None:
         return label.isNull() | ~label.rlike("^[0-9]{6}")
     prefix = month[:4] + month[5:7]
-    following = prefix[:-1] + chr(ord(prefix[-1]) + 1)
+    end = (last or month)[:4] + (last or month)[5:7]
+    following = end[:-1] + chr(ord(end[-1]) + 1)
     return (label >= F.lit(prefix)) & (label < F.lit(following))

@@ -21,11 +21,18 @@ WHOLE_NUMBER = r"^[+-]?([0-9]+)(\.0*)?$"
 """Text that denotes a whole number, such as ``123``, ``0123`` or ``123.0``."""
 
 
+WITH_EXPONENT = r"^[+-]?[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+$"
+"""A number with an exponent, such as ``7.1908577E7``."""
+
+
 def canonical_volume_text(volume: Column) -> Column:
     """The canonical integer text a volume key denotes, or null when it is not a whole number.
 
-    ``'123.0'`` and ``'0123'`` give ``'123'``; ``'12.5'`` and ``'abc'`` give null.
+    ``'123.0'``, ``'0123'`` and ``'1.23E2'`` give ``'123'``; ``'12.5'`` and ``'abc'`` give null.
     """
+    # Doubles are written with an exponent from ten million on.
+    exact = F.when(volume.rlike(WITH_EXPONENT), volume.try_cast("decimal(38,10)").cast("string"))
+    volume = F.coalesce(exact, volume)
     sign = F.when(F.substring(volume, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_extract(volume, WHOLE_NUMBER, 1)
     trimmed = F.regexp_replace(digits, r"^0+(?=[0-9])", "")

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_T = "__target_row"
 _S = "__source_row"
 
 
@@ -92,10 +91,9 @@ def upsert(
     ``run_ts`` stamps updated rows; ``None`` uses the session's local time. This function does not
     check for repeated matching keys; call :func:`check_no_repeated_matching_keys` before writing.
 
-    Plan: the distinct keys of the target flag each source row as matching or not (a left join of
-    the source to de-duplicated keys); matching source rows then update the target through a left
-    join from the target, and the others are appended. Left joins, unlike a full outer join, let
-    adaptive execution split a partition that one hot key makes large.
+    Plan: matching target rows take the source's values through a left join from the target, and source
+    rows without a match are appended through an anti join. Neither needs distinct keys, and adaptive
+    execution can split a partition of either join that one hot key makes large.
     """
     keys = list(keys)
     update_cols = list(update_cols)
@@ -107,12 +105,9 @@ def upsert(
 
     keyed = _all_keys_present(keys)
     target_keyed = target.where(keyed)
-    target_keys = target_keyed.select(*keys).distinct().withColumn(_T, F.lit(True))
-    flagged = source.where(keyed).select(*src_cols).join(target_keys, keys, "left")
-    matching = flagged.where(F.col(_T).isNotNull()).select(
-        *keys, *[F.col(c).alias(f"{_S}{c}") for c in update_cols], F.lit(True).alias(_S)
-    )
-    new_rows = flagged.where(F.col(_T).isNull()).drop(_T)
+    source_keyed = source.where(keyed).select(*src_cols)
+    matching = source_keyed.select(*keys, *[F.col(c).alias(f"{_S}{c}") for c in update_cols], F.lit(True).alias(_S))
+    new_rows = source_keyed.join(target_keyed.select(*keys), keys, "left_anti")
 
     joined = target_keyed.join(matching, keys, "left")
     hit = F.col(_S).isNotNull()

@@ -31,7 +31,7 @@ def fact_table(spark: SparkSession, root: str, base: str | None = None) -> Month
         FACT,
         lambda: fact_month(F.col("year_week")),
         base,
-        lambda m: label_month_range(F.col("year_week"), m),
+        lambda *run: label_month_range(F.col("year_week"), *run),
     )
 
 
@@ -128,32 +128,31 @@ def backfill_by_month(
     work_folder: str,
     cutoff: str | dt.date = DEFAULT_CUTOFF,
     run_ts: dt.datetime | None = None,
-    run_id: str = "backfill",
+    run_id: str | None = None,
 ) -> list[str]:
     """Rebuild the fact table one calendar month at a time, from the cutoff on, in month order.
 
     The weekly means of all months are computed in one aggregation and written once to a new
-    ``work_folder/means-<id>`` folder. The months not yet committed are merged with their fact rows
-    in one job (each month's result depends only on that month), written to a data folder that no
-    reader sees yet, and then committed one month at a time, in month order, each commit tagged
-    ``<run_id>:<yyyy-MM>``. A stop leaves every committed month in place, and a restarted backfill
-    skips them. Returns the months committed by this call.
+    ``work_folder/means-<id>`` folder, which the fact table's log records. Each month is then merged,
+    written and committed by itself, tagged ``<run_id>:<yyyy-MM>``. A stop leaves every committed month in
+    place; a restart with the same ``run_id`` (by default made of cutoff and ``run_ts``) reads the means
+    already written and goes on with the next month. Returns the months committed by this call.
     """
-    staged = staging.read(min_month=_cutoff_month(cutoff))
-    means_path = f"{work_folder}/means-{uuid.uuid4().hex[:12]}"
-    means = weekly_price_means(staged, cutoff).withColumn("month", fact_month(F.col("year_week")))
-    means.hint("rebalance", "month").write.partitionBy("month").parquet(means_path)
-    spark = staging.spark
-    all_means = spark.read.parquet(means_path)
+    run_id = run_id or f"backfill:{cutoff}:{run_ts}"
+    spark, means_tag = staging.spark, f"{run_id}:means="
+    means_path = next((t[len(means_tag) :] for t in fact.tags() if t.startswith(means_tag)), None)
+    if means_path is None:
+        means_path = f"{work_folder}/means-{uuid.uuid4().hex[:12]}"
+        means = weekly_price_means(staging.read(min_month=_cutoff_month(cutoff)), cutoff)
+        means = means.withColumn("month", fact_month(F.col("year_week")))
+        means.hint("rebalance", "month").write.partitionBy("month").parquet(means_path)
+        fact.commit_tag(means_tag + means_path)
+    all_means = spark.read.parquet(means_path).withColumn("month", F.col("month").cast("string"))
     months = sorted(m for m in distinct_months(all_means, F.col("month")) if m is not None)
-    done = fact.tags()
-    todo = [m for m in months if f"{run_id}:{m}" not in done]
-    if not todo:
-        return []
-    pending = all_means.where(F.col("month").isin(todo)).select(*FACT_MEANS.names)
-    folder = fact.write_months(upsert(fact.read(todo), pending, FACT_KEYS, MEAN_COLUMNS, run_ts))
+    todo = [m for m in months if not fact.has_tag(f"{run_id}:{m}")]
     for month in todo:
-        fact.publish(folder, [month], tag=f"{run_id}:{month}")
+        means = all_means.where(F.col("month") == month).select(*FACT_MEANS.names)
+        upsert_means(fact, means, [month], run_ts, tag=f"{run_id}:{month}")
     return todo
 
 

@@ -35,7 +35,7 @@ def staging_table(spark: SparkSession, root: str, base: str | None = None) -> Mo
     ``base`` is an existing Parquet staging table to start from; it is read in place, never changed.
     """
     return MonthTable(
-        spark, root, STAGING, lambda: month_text(F.col("date")), base, lambda m: date_month_range(F.col("date"), m)
+        spark, root, STAGING, lambda: month_text(F.col("date")), base, lambda *run: date_month_range(F.col("date"), *run)
     )
 
 
@@ -84,12 +84,13 @@ def parse_landing(
 ) -> DataFrame:
     """Typed lines (with reject reasons) of the selected files, or of the first ``limit`` of them.
 
-    The file limit is applied to the listing before any line is joined, so other files are never read.
+    The file limit is applied to the listing; the ids of these few files then filter the scan of the lines.
     Raises :class:`NoPriceFiles` when nothing is selected.
     """
     selected = landing.selected_files(files, folder)
     if limit is not None:
         selected = landing.first_files(selected, limit).drop("rank")
+        lines = lines.where(F.col("file_id").isin([r["file_id"] for r in selected.select("file_id").collect()]))
     if not selected.limit(1).collect():
         raise NoPriceFiles(f"no price file selected in {folder}")
     return landing.parse(selected, lines)
@@ -139,14 +140,26 @@ def apply_batch(
     price_bars: DataFrame,
     batch_id: int,
     run_ts: dt.datetime | None,
+    part: str = "",
 ) -> UpsertOutcome:
-    """Upsert delivery batch ``batch_id`` into staging, once: a batch already committed is skipped."""
-    tag = f"batch:{batch_id}"
-    if staging.has_tag(tag):
+    """Upsert delivery batch ``batch_id`` into staging, once: a batch already committed is skipped.
+
+    ``part`` names one part of a batch that arrives in several; each part is applied once.
+    """
+    tag = f"batch:{batch_id}{part}"
+    if staging.has_tag(tag) or batch_id in _caught_up(staging):
         return UpsertOutcome(tag, applied=False, skipped=True)
     return upsert_bars(staging, batch_bars(price_bars, batch_id), run_ts, tag)
 
 
+CATCH_UP = "caught-up:"
+
+
+def _caught_up(staging: MonthTable) -> set[int]:
+    """Batches that one catch-up upsert has applied together."""
+    return {int(b) for t in staging.tags() if t.startswith(CATCH_UP) for b in t[len(CATCH_UP) :].split(",") if b}
+
+
 def batch_arrivals(price_bars: DataFrame) -> list[tuple[int, dt.datetime]]:
     """``(batch_id, latest received_at)`` of every delivery batch, in batch order.
 
@@ -183,7 +196,8 @@ def apply_batches_in_order(staging: MonthTable, price_bars: DataFrame) -> list[U
 def apply_all_batches(staging: MonthTable, price_bars: DataFrame, run_ts: dt.datetime | None) -> UpsertOutcome:
     """One upsert of every delivery batch at once; a key repeated across batches that matches
     staging fails the whole catch-up and leaves staging unchanged."""
-    return upsert_bars(staging, batch_bars(price_bars, None), run_ts, "batches:all")
+    batches = ",".join(str(batch_id) for batch_id, _ in batch_arrivals(price_bars) if batch_id is not None)
+    return upsert_bars(staging, batch_bars(price_bars, None), run_ts, f"{CATCH_UP}{batches}")
 
 
 def reapply_batch(
@@ -222,7 +236,11 @@ def write_scratch_table(spark: SparkSession, price_bars: DataFrame, batch_id: in
     table, so nothing is deleted and a failed replacement leaves the previous content readable.
     """
     table = scratch_table(spark, root)
-    table.commit_months(batch_bars(price_bars, batch_id), [None], tag=f"scratch:batch:{batch_id}")
+    bars, tag = batch_bars(price_bars, batch_id), f"scratch:batch:{batch_id}"
+    if bars.isEmpty():
+        table.commit_empty([None], tag)
+    else:
+        table.commit_months(bars, [None], tag)
     return table
 
 

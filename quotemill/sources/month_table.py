@@ -48,7 +48,7 @@ class MonthTable:
 
     ``month_of`` maps the table's columns to the month text (``yyyy-MM``, or null) that decides a
     row's folder; it must depend only on match-key columns, so that an upsert never moves a row
-    between months. ``month_range``, when given, states one month as a plain comparison on a stored
+    between months. ``month_range``, when given, states a run of months as a plain comparison on a stored
     column (a date or text range) that Parquet can use to skip row groups of the base table.
     """
 
@@ -59,7 +59,7 @@ class MonthTable:
         schema: T.StructType,
         month_of: Callable[[], Column],
         base: str | None = None,
-        month_range: Callable[[str | None], Column] | None = None,
+        month_range: Callable[[str | None, str | None], Column] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -155,7 +155,7 @@ class MonthTable:
                 elif base_months is not None:
                     keep = keep & _in(month, base_months)
                     if self.month_range is not None:
-                        base = base.where(_any(self.month_range(m) for m in sorted(base_months, key=str)))
+                        base = base.where(_any(self.month_range(*r) for r in month_runs(base_months)))
                 rows = rows.unionByName(base.where(keep))
         if with_month:
             rows = rows.withColumn(MONTH, self.month_of())
@@ -197,6 +197,13 @@ class MonthTable:
         """
         return self.publish(self.write_months(rows), months, tag)
 
+    def commit_empty(self, months: Iterable[str | None], tag: str | None = None) -> int:
+        """Replace the content of ``months`` with no rows in one commit; returns the new version."""
+        version = 1 + max((r["version"] for r in self._log()), default=0)
+        entries = [(version, "month", m, None, tag) for m in dict.fromkeys(months)]
+        self._append_log([*entries, (version, "commit", None, None, tag)])
+        return version
+
     def commit_tag(self, tag: str) -> None:
         """Record ``tag`` without changing any data (for a step that had nothing to write)."""
         version = 1 + max((r["version"] for r in self._log()), default=0)
@@ -211,6 +218,21 @@ def _month_folder(folder: str, month: str | None) -> str:
     return f"{folder}/{MONTH}={NULL_PARTITION if month is None else month}"
 
 
+def month_runs(months: Iterable[str | None]) -> list[tuple[str | None, str | None]]:
+    """First and last month of each run of neighbouring months; the null month is a run of its own.
+
+    A few long ranges filter rows much faster than one range for each month.
+    """
+    runs: list[list] = []
+    for month in sorted(m for m in months if m is not None):
+        number = int(month[:4]) * 12 + int(month[5:])
+        if runs and number == runs[-1][2] + 1:
+            runs[-1][1:] = month, number
+        else:
+            runs.append([month, month, number])
+    return [(first, last) for first, last, _ in runs] + ([(None, None)] if None in months else [])
+
+
 def _any(conditions) -> Column:
     result = F.lit(False)
     for cond in conditions:

@@ -100,7 +100,56 @@ def test_backfill_commits_each_month_and_resumes(spark):
     fact = fact_jobs.fact_table(spark, _root())
     work = _root()
     assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN) == ["2019-01", "2019-02", "2019-03"]
-    assert {t for t in fact.tags()} == {"backfill:2019-01", "backfill:2019-02", "backfill:2019-03"}
     assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN) == []
     got = sorted((r.year_week, r.volume, r.media_close) for r in fact.read().collect())
     assert got == [("20190101", "10", 1.0), ("20190206", "20", 2.0), ("20190310", "30", 3.0)]
+
+
+def test_second_backfill_with_a_new_run_time_updates_the_means(spark):
+    from quotemill.plans import fact as fact_jobs
+
+    staging, fact, work = staging_jobs.staging_table(spark, _root()), fact_jobs.fact_table(spark, _root()), _root()
+    staging_jobs.upsert_bars(staging, _bars(spark, [(D(2019, 1, 2), 1.0, 1.0, 1.0, 1.0, 10, "A")]), RUN)
+    fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN)
+    staging_jobs.upsert_bars(staging, _bars(spark, [(D(2019, 1, 2), 1.0, 1.0, 1.0, 5.0, 10, "A")]), RUN)
+    later = RUN + dt.timedelta(days=1)
+    assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=later) == ["2019-01"]
+    assert [(r.media_close, r.created_at) for r in fact.read().collect()] == [(5.0, later)]
+
+
+def test_stopped_backfill_goes_on_with_the_means_already_written(spark, monkeypatch):
+    from quotemill.plans import fact as fact_jobs
+
+    staging, fact, work = staging_jobs.staging_table(spark, _root()), fact_jobs.fact_table(spark, _root()), _root()
+    bars = [(D(2019, m, 4), 1.0, 1.0, 1.0, float(m), m, "A") for m in (1, 2, 3)]
+    staging_jobs.upsert_bars(staging, _bars(spark, bars), RUN)
+    whole = fact_jobs.upsert_means
+
+    def stop_in_march(table, means, months, *args, **named):
+        if months == ["2019-03"]:
+            raise KeyboardInterrupt
+        whole(table, means, months, *args, **named)
+
+    monkeypatch.setattr(fact_jobs, "upsert_means", stop_in_march)
+    with pytest.raises(KeyboardInterrupt):
+        fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN)
+    assert fact.read().count() == 2
+    monkeypatch.setattr(fact_jobs, "upsert_means", whole)
+    monkeypatch.setattr(fact_jobs, "weekly_price_means", None)
+    assert fact_jobs.backfill_by_month(staging, fact, work, run_ts=RUN) == ["2019-03"]
+    assert fact.read().count() == 3
+
+
+def test_scratch_table_takes_an_empty_batch(spark):
+    received = dt.datetime(2019, 1, 7)
+    rows = [(1, received, "f", D(2019, 1, 2), 1.0, 1.0, 1.0, 1.0, 10, "A"), (3, received, "f", D(2019, 1, 3), 2.0, 2.0, 2.0, 2.0, 20, "B")]
+    bars = spark.createDataFrame(rows, "batch_id long, received_at timestamp_ntz, file_name string, date date, open double, high double, low double, close double, volume long, Name string")
+    root = _root()
+    for batch, names in ((1, ["A"]), (2, []), (3, ["B"])):
+        assert [r.Name for r in staging_jobs.write_scratch_table(spark, bars, batch, root).read().collect()] == names
+
+
+def test_neighbouring_months_make_one_range():
+    from quotemill.sources.month_table import month_runs
+
+    assert month_runs({"2018-12", "2019-01", "2019-03", None}) == [("2018-12", "2019-01"), ("2019-03", "2019-03"), (None, None)]
