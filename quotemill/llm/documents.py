@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -61,10 +62,19 @@ def map_texts(
             for part in parts_of(batch, 1, batch_bytes):
                 columns = compute(*part.columns[1:])
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["document", *found.names])
+                del columns
+                give_back_memory()
 
     return source.mapInArrow(run, StructType([source.schema["document"], *found.fields]))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark keeps idle Python workers, and they would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def parts_of(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose binary column holds at most ``most`` bytes, or one row."""
     size, first = 0, 0

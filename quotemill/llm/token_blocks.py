@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import parts_of, read_documents
+from quotemill.llm.documents import give_back_memory, parts_of, read_documents
 from quotemill.llm.tokens import BATCH_BYTES, text_encoder
 from quotemill.session import new_run_folder
 
@@ -117,6 +117,7 @@ def write_token_blocks(docs: DataFrame, folder: str, end_id: int = END_ID, token
                     yield row()
                     segment, start = segment + 1, start + held
                     doc_ids, sizes, data, held = [], [], [], 0
+            give_back_memory()
         if data:
             yield row()
 

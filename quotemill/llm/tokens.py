@@ -22,7 +22,7 @@ from quotemill.llm.documents import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words, and parts of words, that a Python worker remembers; about 250 bytes each.
-MOST_WORDS = 350_000
+MOST_WORDS = 250_000
 BATCH_BYTES = 8 << 20
 #: Runs of spaces, and white space that libraries do not agree about: such texts are encoded as they are.
 ODD_SPACE = (
