@@ -9,8 +9,8 @@ once in the life of a Python worker.
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from quotemill.llm.documents import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words, and parts of words, that a Python worker remembers; about 250 bytes each.
+#: Words that a Python worker remembers; about 250 bytes each.
 MOST_WORDS = 250_000
+#: New words encoded in one call.
+WORDS_AT_ONCE = 1 << 16
 BATCH_BYTES = 8 << 20
 #: Runs of spaces, and white space that libraries do not agree about: such texts are encoded as they are.
 ODD_SPACE = (
@@ -30,19 +32,6 @@ ODD_SPACE = (
 )
 
 
-class _Parts(dict):
-    """Ids of one piece of the split pattern, in the tokenizer's own byte alphabet."""
-
-    def __init__(self, model) -> None:
-        self.model = model
-
-    def __missing__(self, part: str) -> bytes:
-        ids = array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
-        if len(self) < MOST_WORDS:
-            self[part] = ids
-        return ids
-
-
 class TextEncoder(dict):
     """Encodes texts to little-endian 32-bit ids; as a dict, it holds the ids of words after a space."""
 
@@ -51,44 +40,35 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts = _Parts(self.tokenizer.model)
-        self.feed = self.split("\n")[0][0]
+        (self.feed,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def each(self, texts: list[str]) -> list[bytes]:
+        """Encode every text by itself, without the store."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def whole(self, text: str) -> bytes:
-        """Encode without the store."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def lines(self, words: list[str]) -> list[bytes]:
+        """Encode words, each with a space before it, as lines of one text: far quicker than one by one.
 
-    def word(self, word: str) -> bytes:
-        if any(t in word for t in self.added):
-            return self.whole(word)
-        return b"".join([self.parts[part] for part, _ in self.split(word)])
+        Line feeds within a word must stand alone, between other characters: then each is one token.
+        """
+        text = "".join([f"\n {w}" for w in words])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        own = np.cumsum([0, *(w.count("\n") + 1 for w in words[:-1])])
+        starts, data = (np.flatnonzero(ids == self.feed)[own] * 4).tolist(), ids.tobytes()
+        return [data[a + 4 : b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
     def words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it."""
         known = list(map(self.get, words))
-        new = [i for i, ids in enumerate(known) if ids is None]
-        lines = [i for i in new if words[i] and "\n" not in words[i]]
-        text = "".join(f"\n {words[i]}" for i in lines)
-        if any(t in text for t in self.added):
-            lines, text = [], ""
-        # One call splits all new words; each follows a line feed of its own.
-        parts, own = self.parts, []
-        at = iter(lines)
-        for part, _ in self.split(text)[1:] if text else ():
-            if part == self.feed:
-                known[next(at)], own = b"".join(own), []
-            else:
-                own.append(parts[part])
-        for i in at:
-            known[i] = b"".join(own)
-        for i in new:
-            if known[i] is None:
-                known[i] = self.word(f" {words[i]}")
-            if len(self) < MOST_WORDS:
-                self[words[i]] = known[i]
-        return known
+        new = [w for w, ids in zip(words, known) if ids is None]
+        plain = [w for w in new if w and w[-1] != "\n" and "\n\n" not in w]
+        other = [w for w in new if not w or w[-1] == "\n" or "\n\n" in w]
+        found = dict(zip(other, self.each([f" {w}" for w in other])))
+        for i in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[i : i + WORDS_AT_ONCE]
+            found.update(zip(part, self.lines(part), strict=True))
+        self.update(islice(found.items(), MOST_WORDS - len(self)))
+        return [found[w] if ids is None else ids for w, ids in zip(words, known)]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids that ``Tokenizer.encode`` without special tokens gives for each whole text; none for null."""
@@ -99,14 +79,14 @@ class TextEncoder(dict):
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64) if len(words) else np.zeros(0, np.int64)
         first = split.flatten().take(pa.array(firsts)).to_pylist()
-        known = self.words(words.dictionary.to_pylist()) + [self.word(w) for w in first]
+        known = self.words(words.dictionary.to_pylist()) + self.each(first)
         codes[firsts] = len(words.dictionary) + np.arange(len(first))
         together = pa.array(known, pa.large_binary()).take(pa.array(codes))
         place = np.frombuffer(together.buffers()[1], np.int64, len(codes) + 1)
         data = memoryview(together.buffers()[2] or b"")
         ids = [bytes(data[a:b]) for a, b in zip(place[firsts].tolist(), place[ends].tolist())]
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
-            ids[i] = self.whole(texts[int(i)].as_py())
+            (ids[i],) = self.each([texts[int(i)].as_py()])
         return ids
 
 
