@@ -3,7 +3,7 @@
 Merging bytes into tokens is by far the slowest step, and words repeat. No token of a byte-level
 vocabulary with the usual split pattern reaches across the start of a single space, so texts are cut
 into words there, each different word of a batch is looked up once, and a frequent one is encoded only
-once in the life of a Python worker.
+once in the life of a Python worker. A word is frequent if it occurs twice in a batch.
 """
 
 from __future__ import annotations
@@ -57,8 +57,8 @@ class TextEncoder(dict):
         starts, data = (np.flatnonzero(ids == self.feed)[own] * 4).tolist(), ids.tobytes()
         return [data[a + 4 : b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
-    def words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it."""
+    def words(self, words: list[str], often: np.ndarray) -> list[bytes]:
+        """Ids of each word with a space before it; those marked in ``often`` are remembered."""
         known = list(map(self.get, words))
         new = [w for w, ids in zip(words, known) if ids is None]
         plain = [w for w in new if w and w[-1] != "\n" and "\n\n" not in w]
@@ -67,7 +67,8 @@ class TextEncoder(dict):
         for i in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[i : i + WORDS_AT_ONCE]
             found.update(zip(part, self.lines(part), strict=True))
-        self.update(islice(found.items(), MOST_WORDS - len(self)))
+        lasting = ((w, found[w]) for w, ids, keep in zip(words, known, often.tolist()) if keep and ids is None)
+        self.update(islice(lasting, MOST_WORDS - len(self)))
         return [found[w] if ids is None else ids for w, ids in zip(words, known)]
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
@@ -79,7 +80,8 @@ class TextEncoder(dict):
         words = split.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64) if len(words) else np.zeros(0, np.int64)
         first = split.flatten().take(pa.array(firsts)).to_pylist()
-        known = self.words(words.dictionary.to_pylist()) + self.each(first)
+        often = np.bincount(codes, minlength=len(words.dictionary)) > 1
+        known = self.words(words.dictionary.to_pylist(), often) + self.each(first)
         codes[firsts] = len(words.dictionary) + np.arange(len(first))
         together = pa.array(known, pa.large_binary()).take(pa.array(codes))
         place = np.frombuffer(together.buffers()[1], np.int64, len(codes) + 1)
