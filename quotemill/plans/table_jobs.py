@@ -17,12 +17,13 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators import aggregate
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff
 from quotemill.operators.upsert import RepeatedMatchingKeys
 from quotemill.plans import fact as fact_jobs
-from quotemill.plans import landing_reports, reports
+from quotemill.plans import history_reports, landing_reports, reports
 from quotemill.plans import staging as staging_jobs
 from quotemill.session import new_run_folder
 from quotemill.sources import landing
@@ -112,6 +113,21 @@ def file_ticker_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_reports.file_ticker_mismatch(*_landing(spark, tables_dir))
 
 
+def replayed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of the landing files that repeat another day's prices and volume under a new date."""
+    return history_reports.replayed_bars(landing_reports.parse_price_lines(*_landing(spark, tables_dir)))
+
+
+def weekly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low, close and traded volume per ticker and ISO week of staging."""
+    return history_reports.weekly_candles(read_table(spark, tables_dir, STAGED_PRICES))
+
+
+def missing_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in each ticker's staged history, to request the days again."""
+    return history_reports.missing_trading_days(read_table(spark, tables_dir, STAGED_PRICES))
+
+
 def load_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What loading the landing folder into staging would change, without loading it."""
     files, lines = _landing(spark, tables_dir)
@@ -296,6 +312,20 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.read()
 
 
+def load_prices_with_run_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads every selected landing file, stamping updated rows with the time of the newest of them."""
+    run = new_run_folder(spark, "load-prices-with-run-time")
+    staging = staging_in_run(spark, tables_dir, run)
+    files, lines = _landing(spark, tables_dir)
+    newest = F.max(F.col("modified_at").cast("timestamp_ntz"))
+    (run_ts,) = landing.selected_files(files).agg(newest).first()
+    try:
+        staging_jobs.load_price_files(spark, files, lines, staging, run, run_ts)
+    except RepeatedMatchingKeys as err:
+        log.error("load not applied: %s", err)
+    return staging.read()
+
+
 def load_prices_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the first five selected landing files into staging."""
     run = new_run_folder(spark, "load-sample")
