@@ -4,6 +4,9 @@ Of every ``min_lines`` consecutive line hashes the smallest is a fingerprint, so
 length holds the same fingerprint wherever it stands. Fingerprints that occur once are dropped; the others
 are extended both ways to every run of ``min_lines`` lines around them, and of equal runs all but the first
 are deleted. Longer runs are chains of such runs. Equal runs meet as counts and minima, never as pairs.
+
+A long passage may stand on fewer lines, so shorter runs of over ``MIN_WORDS`` words count too, each as its own
+fingerprint.
 """
 
 from __future__ import annotations
@@ -16,28 +19,34 @@ from pyspark.sql import functions as F
 from quotemill.llm.documents import document_key, map_texts, read_documents, stored
 
 MIN_LINES = 3
-PRINTS = "prints array<struct<print:long,at:int,around:array<long>,lines:array<int>>>"
+#: Runs of fewer lines count if they have more words than this.
+MIN_WORDS = 50
+PRINTS = "prints array<struct<print:long,begin:int,around:array<long>,lines:array<int>>>"
 PRINT = pa.struct(
-    [("print", pa.int64()), ("at", pa.int32()), ("around", pa.list_(pa.int64())), ("lines", pa.list_(pa.int32()))]
+    [("print", pa.int64()), ("begin", pa.int32()), ("around", pa.list_(pa.int64())), ("lines", pa.list_(pa.int32()))]
 )
 
 
 def line_prints(text: bytes | None, min_lines: int = MIN_LINES) -> list[dict]:
-    """Fingerprints of a text: the hash, its place among non-blank lines, and the hashes and numbers of the lines
-    that share a run of ``min_lines`` with it. Blank lines are passed over; outer white space does not count."""
+    """Fingerprints of a text: the hash, and the hashes and numbers of the lines that share a run of ``min_lines`` with it,
+    from the non-blank line ``begin`` on; or those of a shorter run with many words. Blank lines are passed over; outer
+    white space does not count."""
     from xxhash import xxh64_intdigest
 
     lines = [(i, line) for i, raw in enumerate((text or b"").split(b"\n")) if (line := raw.strip())]
-    if len(lines) < min_lines:
-        return []
     hashes = np.array([xxh64_intdigest(line) for _, line in lines], np.uint64).view(np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min_lines)
-    chosen = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
     own, numbers, reach = hashes.tolist(), [i for i, _ in lines], min_lines - 1
-    return [
-        {"print": own[at], "at": at, "around": own[max(0, at - reach) : at + min_lines], "lines": numbers[max(0, at - reach) : at + min_lines]}
-        for at in chosen.tolist()
-    ]
+    spans = []
+    if len(lines) >= min_lines:
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, min_lines)
+        chosen = np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
+        spans = [(own[at], max(0, at - reach), at + min_lines) for at in chosen.tolist()]
+    words = np.cumsum([0, *(len(line.split()) for _, line in lines)])
+    for n in range(1, min(reach, len(lines)) + 1):
+        for begin in np.flatnonzero(words[n:] - words[:-n] > MIN_WORDS).tolist():
+            digest = xxh64_intdigest(hashes[begin : begin + n].tobytes())
+            spans.append((digest - (1 << 64) if digest >> 63 else digest, begin, begin + n))
+    return [{"print": p, "begin": a, "around": own[a:b], "lines": numbers[a:b]} for p, a, b in spans]
 
 
 def repeated_runs(keyed: DataFrame, text: str, min_lines: int = MIN_LINES) -> DataFrame:
@@ -53,20 +62,22 @@ def repeated_runs(keyed: DataFrame, text: str, min_lines: int = MIN_LINES) -> Da
     found = map_texts(keyed, text, ["doc_id", "key"], PRINTS, compute)
     prints = stored(found.select("document.*", F.inline("prints")), "line-prints")
     often = prints.groupBy("print").count().where("count > 1").select("print")
-    runs = prints.join(often, "print").select(
-        "doc_id", "key", "around", "lines", (F.col("at") - F.least("at", F.lit(min_lines - 1))).alias("begin"),
-        F.explode(F.sequence(F.lit(1), F.size("around") - min_lines + 1)).alias("shift"),
+    runs = prints.join(often, "print").withColumn("n_lines", F.least(F.size("around"), F.lit(min_lines)))
+    runs = runs.select(
+        "doc_id", "key", "around", "lines", "begin", "n_lines",
+        F.explode(F.sequence(F.lit(1), F.size("around") - F.col("n_lines") + 1)).alias("shift"),
     )
-    run = F.slice("around", F.col("shift"), min_lines)
+    run = F.slice("around", F.col("shift"), F.col("n_lines"))
     runs = runs.select(
         F.struct(F.xxhash64(run).alias("a"), F.hash(run).alias("b")).alias("run"),
         F.struct("doc_id", "key", (F.col("begin") + F.col("shift") - 1).alias("place")).alias("where"),
         F.get("lines", F.col("shift") - 1).alias("from"),
-        F.get("lines", F.col("shift") + min_lines - 2).alias("to"),
+        F.get("lines", F.col("shift") + F.col("n_lines") - 2).alias("to"),
+        "n_lines",
     )
     firsts = runs.groupBy("run").agg(F.min("where").alias("first"))
     later = runs.join(firsts, "run").where(
-        (F.col("where.key") != F.col("first.key")) | (F.col("where.place") >= F.col("first.place") + min_lines)
+        (F.col("where.key") != F.col("first.key")) | (F.col("where.place") >= F.col("first.place") + F.col("n_lines"))
     )
     spans = later.groupBy("where.key").agg(F.collect_set(F.sequence("from", "to")).alias("spans"))
     return spans.select("key", F.array_distinct(F.flatten("spans")).alias("deleted"))
