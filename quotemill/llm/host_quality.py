@@ -21,7 +21,8 @@ MAX_REPEAT_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
 MEAN_WORD_CHARS = (2.0, 12.0)
-#: A host is rejected if its shrunk failure rate passes this and is also this many times the corpus rate.
+#: A host is rejected if its shrunk failure rate passes this, and its odds of failure are also this many times those of all
+#: other hosts together. Odds have no upper end as rates do, so a host can stand out from any corpus.
 MAX_HOST_RATE = 0.5
 MAX_HOST_LIFT = 2.0
 
@@ -131,8 +132,11 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     between = max((spread or 0.0) - chance, 1e-9)
     weight = min(max(mean * (1 - mean) / between - 1, 1.0), 1e6)
     shrunk = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
+    # Without its own documents, a large bad host does not raise the limit that it is held to.
+    others = F.when(F.col("n_docs") < total["n"], (total["failed"] - F.col("n_failed")) / (total["n"] - F.col("n_docs"))).otherwise(mean)
+    limit = MAX_HOST_LIFT * others / (1 + (MAX_HOST_LIFT - 1) * others)
     return hosts.withColumn("shrunk_rate", shrunk).withColumn(
-        "host_rejected", F.col("shrunk_rate") > max(MAX_HOST_RATE, MAX_HOST_LIFT * mean)
+        "host_rejected", F.col("shrunk_rate") > F.greatest(F.lit(MAX_HOST_RATE), limit)
     )
 
 
