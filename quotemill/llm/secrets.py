@@ -22,8 +22,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: Names may end in these words, as DB_PASSWORD does. Words that also end others, such as "pin", must begin after no letter
+#: or digit, or with a capital after a small letter.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|login|pin)["']?\x20*[:=]\x20*["']?([^\s"'<>]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?|(?:(?<![^\W_])|(?-i:(?<=[a-z0-9])(?=[PL])))(?:pass|login|pin))["']?\x20*[:=]\x20*["']?([^\s"'<>]{6,})""",
     re.I | re.A,
 )
 #: Texts without a match have no secret of any kind; scanned in Arrow before any Python pattern runs.
