@@ -1,14 +1,12 @@
 """How fluent documents are by the rest of the corpus: stupid-backoff scores from n-gram counts.
 
-Count tables are built from all documents and partitioned by the hash of the n-gram; documents send their
-n-grams there, get counts back, and sum them up. A word pair that no other text has falls back to the count
-of its word alone, at a discount.
+Count tables are built from all documents and partitioned by n-gram; documents send their n-grams there and get
+counts back. A word whose n-gram no other text has falls back to the next shorter one, at a discount each time,
+and in the end to the count of the word alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,67 +14,82 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.documents import document_key, map_texts, read_documents, stored
 
+#: Words in the longest n-grams that documents are scored by.
+ORDER = 3
 BACKOFF = 0.4
 START = b"\n"
-PAIRS = "pairs array<struct<pair:long,first:long,word:long,n:int>>"
-PAIR_TYPE = pa.list_(pa.struct([("pair", pa.int64()), ("first", pa.int64()), ("word", pa.int64()), ("n", pa.int32())]))
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_pairs(text: bytes | None) -> list[dict]:
-    """Different pairs of neighbouring words, lower case, with their number; the first word follows a start mark."""
-    from xxhash import xxh64_intdigest
+def gram_fields(order: int) -> list[str]:
+    """``word0`` is the hash of a word, ``word1`` that of the word before it, and so on; ``own2`` is how often the text has
+    the pair, and so on up to ``order``; ``n`` is how often it has the whole n-gram."""
+    return [*(f"word{k}" for k in range(order)), *(f"own{k}" for k in range(2, order + 1)), "n"]
 
-    words = (text or b"").lower().split()
-    signed = lambda data: int(np.uint64(xxh64_intdigest(data)).astype(np.int64))
-    hashes = {w: signed(w) for w in {START, *words}}
-    pairs = Counter(zip([START, *words], words))
-    return [{"pair": signed(a + b" " + b), "first": hashes[a], "word": hashes[b], "n": n} for (a, b), n in pairs.items()]
 
+def word_grams(texts: pa.BinaryArray, order: int) -> pa.Array:
+    """For each text its different n-grams of ``order`` words, lower case; the first words follow start marks."""
+    from xxhash import xxh64_intdigest
 
-def score_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    hashes, rows = {START: xxh64_intdigest(START)}, []
+    for text in texts:
+        words = [START] * (order - 1) + (text.as_py() or b"").lower().split()
+        hashes.update({w: xxh64_intdigest(w) for w in set(words) if w not in hashes})
+        own = np.array([hashes[w] for w in words], np.uint64)
+        before = [own[order - 1 - k : len(own) - k] for k in range(order)]
+        gram, counts = np.zeros(len(before[0]), np.uint64), []
+        for column in before:
+            gram = (gram ^ (gram >> np.uint64(29))) * FACTOR + column
+            _, chosen, group, n = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+            counts.append(n[group])
+        rows.append([x[chosen].astype(np.int64) for x in (*before, *counts[1:], counts[-1])])
+    ends = pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32())
+    columns = [np.concatenate(c) for c in zip(*rows)] or [np.zeros(0, np.int64)] * 2 * order
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, gram_fields(order)))
+
+
+def score_documents(docs: DataFrame, text: str = "text", order: int = 2) -> DataFrame:
     """Per different ``doc_id`` and text: ``doc_id``, ``n_words``, ``n_backoff`` (words scored by themselves) and ``score``, the mean
     natural logarithm of the backoff scores; null without words.
 
-    With c as counts over the corpus, a word after another scores ``(c(pair) - own) / c(first)`` if another text has the
-    pair, else ``BACKOFF * c(word) / c(all)``. Rows that agree in id and text are one document; copies under other ids
-    count as other texts. Every count is summed within tasks first, and a document sends each pair once, so no
-    pair has more rows than there are documents.
+    With c as counts over the corpus, a word is scored by the longest n-gram up to ``order`` words that ends with it and that
+    another text has: ``(c(n-gram) - own) / c(its words before the last)``, or else by ``c(word) / c(all)``; times ``BACKOFF``
+    for each word that the n-gram is shorter than ``order``. Rows that agree in id and text are one document; copies
+    under other ids count as other texts. Every count is summed within tasks first, and a document sends each n-gram once.
     """
     keyed = docs.select("doc_id", document_key(docs["doc_id"], docs[text]).alias("key"), docs[text].alias("text")).dropDuplicates(["key"])
-
-    def compute(texts: pa.BinaryArray) -> list[pa.Array]:
-        return [pa.array([word_pairs(t.as_py()) for t in texts], PAIR_TYPE)]
-
-    found = map_texts(keyed, "text", ["doc_id", "key"], PAIRS, compute)
-    pairs = stored(found.select("document.*", F.inline_outer("pairs")), "word-pairs")
-    words = stored(pairs.where("word is not null").groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
-    firsts = pairs.where("word is not null").groupBy("first").agg(F.sum("n").alias("first_count"))
-    total = words.agg(F.sum("count")).first()[0] or 1
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("pair_count"))
-    joined = pairs.join(counts, "pair", "left").withColumn("others", F.col("pair_count") - F.col("n"))
-    # Either the first word's count or the word's own is needed, never both.
-    firsts = firsts.select(F.col("first").alias("word"), F.lit(True).alias("context"), F.col("first_count").alias("count"))
-    table = firsts.unionByName(words.withColumn("context", F.lit(False)))
-    asked = joined.select(
-        "doc_id", "key", "n", "others", (F.col("others") > 0).alias("context"),
-        F.when(F.col("others") > 0, F.col("first")).otherwise(F.col("word")).alias("word"),
-    )
-    asked = asked.groupBy("doc_id", "key", "context", "word").agg(
-        F.sum("n").alias("n"), F.sum(F.when(F.col("context"), F.col("n") * F.log("others"))).alias("logs")
+    fields = ",".join(f"{name}:long" for name in gram_fields(order))
+    found = map_texts(keyed, "text", ["doc_id"], f"grams array<struct<{fields}>>", lambda texts: [word_grams(texts, order)])
+    # The number of a document is settled once it is stored.
+    found = found.withColumn("number", F.monotonically_increasing_id())
+    rows = stored(found.select("number", "document.doc_id", F.inline_outer("grams")), "word-grams")
+    grams = rows.where("n is not null").drop("doc_id")
+    total = grams.agg(F.sum("n")).first()[0] or 1
+
+    words, lengths = [f"word{k}" for k in range(order)], range(order, 1, -1)
+    scored, choices = grams, []
+    # What an n-gram's count is divided by; for single words, their own count.
+    table = grams.groupBy("word0").agg(F.sum("n").alias("count")).select(F.xxhash64(F.lit(1), "word0").alias("asked"), "count")
+    for k in lengths:
+        counts = grams.groupBy(*words[:k]).agg(F.sum("n").alias(f"count{k}"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+        scored = scored.join(counts, words[:k], "left")
+        others, asked = F.col(f"count{k}") - F.col(f"own{k}"), F.xxhash64(F.lit(k), *words[1:k]).alias("asked")
+        choices.append(F.when(others > 0, F.struct(F.lit(k).alias("length"), F.log(others).alias("log"), asked)))
+        table = table.unionByName(grams.groupBy(*words[1:k]).agg(F.sum("n").alias("count")).select(asked, "count"))
+    alone = F.struct(F.lit(1).alias("length"), F.lit(0.0).alias("log"), F.xxhash64(F.lit(1), "word0").alias("asked"))
+    scored = scored.select("number", "n", F.coalesce(*choices, alone).alias("by")).select("number", "n", "by.*").join(table, "asked")
+    rate = F.when(F.col("length") > 1, F.col("log") - F.log("count")).otherwise(F.log("count") - F.log(F.lit(float(total))))
+    scored = scored.groupBy("number").agg(
+        F.sum("n").alias("n_words"),
+        F.sum(F.when(F.col("length") == 1, F.col("n"))).alias("n_backoff"),
+        (F.sum(F.col("n") * (rate + (order - F.col("length")) * F.log(F.lit(BACKOFF)))) / F.sum("n")).alias("score"),
     )
-    scored = asked.join(table, ["word", "context"], "left").withColumn(
-        "log_score",
-        F.when(F.col("context"), F.col("logs") - F.col("n") * F.log("count")).otherwise(
-            F.col("n") * (F.log("count") + F.log(F.lit(BACKOFF / total)))
-        ),
+    none = F.lit(0).cast("long")
+    return rows.select("number", "doc_id").distinct().join(scored, "number", "left").select(
+        "doc_id", F.coalesce("n_words", none).alias("n_words"), F.coalesce("n_backoff", none).alias("n_backoff"), "score"
     )
-    return scored.groupBy("doc_id", "key").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_words"),
-        F.coalesce(F.sum(F.when(~F.col("context"), F.col("n"))), F.lit(0)).alias("n_backoff"),
-        (F.sum("log_score") / F.sum("n")).alias("score"),
-    ).drop("key")
 
 
 def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document of the folder by the n-gram counts of all."""
-    return score_documents(read_documents(spark, tables_dir))
+    return score_documents(read_documents(spark, tables_dir), order=ORDER)
