@@ -3,8 +3,8 @@
 Every string of ``LENGTH`` bytes holds an anchor: the smallest hash among its short substrings, so equal
 strings hold equal anchors. Anchors meet by hash. Where the whole surroundings of an anchor occur again,
 all long strings around it are repeats. Where only the anchor does, the long strings around it are counted
-one by one, by their own hash. Both are counts, so text shared by millions of documents makes no pairs, and
-copies within a batch are sent once with their number.
+one by one, by their own hash. Both are counts, summed within tasks first, so text shared by millions of documents
+makes no pairs and fills no task, and copies within a batch are sent once with their number.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.documents import map_texts, read_documents, stored
@@ -151,19 +151,20 @@ def without_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None
         F.struct(*[docs[c] for c in keep or docs.columns]).alias("document"), docs[text].alias("text"), _text_key(docs[text]).alias("key")
     )
     long = keyed.where(F.octet_length("text") >= LENGTH)
-    found = map_texts(long, "text", ["key"], ANCHORS, _anchors).select("document.key", F.inline("anchors"))
-    same, near = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    found = found.withColumn("open", F.min("around").over(same) != F.max("around").over(same))
+    found = stored(map_texts(long, "text", ["key"], ANCHORS, _anchors).select("document.key", F.inline("anchors")), "anchors")
+    several = found.groupBy("anchor").agg(F.min("around").alias("least"), F.max("around").alias("most")).where("least != most")
+    near = found.groupBy("anchor", "around").agg((F.sum("n") > 1).alias("repeated"), F.min("key.a").alias("sender"))
+    near = near.join(several.select("anchor", F.lit(True).alias("open")), "anchor", "left").where("open or repeated")
+    found = found.join(stored(near, "repeated-anchors"), ["anchor", "around"])
     # Of equal surroundings one text sends its strings; the others need no answer.
-    found = found.withColumn("repeated", F.sum("n").over(near) > 1)
-    found = found.withColumn("open", F.col("open") & (F.col("key") == F.min("key").over(near))).where("open or repeated")
+    found = found.withColumn("open", F.coalesce("open", F.lit(False)) & (F.col("key.a") == F.col("sender"))).where("open or repeated")
     marks = stored(found.groupBy("key").agg(F.collect_set(F.struct("around", "open", "repeated")).alias("marks")), "repeat-marks")
 
     opened = long.join(marks.where(F.exists("marks", lambda m: m["open"])), "key")
     strings = map_texts(opened, "text", ["key"], "strings array<struct<string:long,n:long>>", _open_strings, using=("marks",))
-    strings = strings.select("document.key", F.inline("strings"))
-    often = strings.withColumn("n", F.sum("n").over(Window.partitionBy("string"))).where("n > 1")
-    often = often.groupBy("key").agg(F.collect_set("string").alias("strings"))
+    strings = stored(strings.select("document.key", F.inline("strings")), "open-strings")
+    often = stored(strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    often = strings.join(often, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
     marks = stored(marks.join(often, "key", "left"), "repeats")
     return map_texts(
         keyed.join(marks, "key", "left"), "text", ["document"],
