@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.documents import give_back_memory, parts_of, read_documents, stored
@@ -23,7 +23,7 @@ MIN_COUNT = 10
 #: A phrase goes if a longer one takes up at least this share of its occurrences.
 CONTAINED_PERCENT = 50
 TOP = 2000
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 ROWS_AT_ONCE = 1 << 16
 SCORE_SCALE = 1_000_000
 #: A-Z become small, tabs count as spaces, and these marks end a piece: . , ; : ! ? and line breaks.
@@ -80,7 +80,10 @@ def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LON
 
 
 def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``count_edges`` over the whole corpus: ``lang`` (``und`` for null), ``words`` and ``n``. Null texts have no words."""
+    """``count_edges`` over the whole corpus: ``lang`` (``und`` for null), ``words`` and ``n``. Null texts have no words.
+
+    Batches send each of their edges once, in an order that packs well; adding up before the shuffle would only mix it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,31 +95,26 @@ def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest
                 give_back_memory()
 
     rows = docs.select(F.coalesce(docs[lang], F.lit("und")).alias("lang"), docs[text].cast("binary").alias("text"))
-    return rows.mapInArrow(count, "lang string, words string, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
-
-
-def _size(words: Column) -> Column:
-    return F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1
+    found = rows.mapInArrow(count, "lang string, words string, n long").repartition("lang", "words")
+    return found.groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(edges: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``words``, ``size`` (in words) and ``n`` of all phrases of up to ``longest`` words that occur often enough.
 
-    A row per language without words has the number of all its words as ``n``.
+    A row per language with no words has the number of all its words as ``n``.
     """
-    level, found = edges, []
-    for size in range(longest, 0, -1):
-        if size < longest:
-            # Edges that begin with the same words, and the runs that end there with the piece.
-            level = level.groupBy("lang", F.substring_index("words", " ", size).alias("words")).agg(F.sum("n").alias("n"))
-        often = level.where(F.col("n") >= min_count).select("lang", "words", _size(F.col("words")).alias("size"), "n")
-        found.append(often.where(F.col("size") == size))
-    total = level.groupBy("lang").agg(F.sum("n").alias("n"))
-    found.append(total.select("lang", F.lit(None).cast("string").alias("words"), F.lit(0).alias("size"), "n"))
-    phrases = found[0]
-    for more in found[1:]:
-        phrases = phrases.union(more)
-    return stored(phrases, "frequent-phrases")
+    level = edges.withColumn("done", F.lit(False))
+    size = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
+    for k in range(longest, 0, -1):
+        # A frequent phrase is complete. All edges go on to the node of their first words; runs that end there with
+        # their piece already have its name.
+        complete = F.when(F.col("done") | ((size == k) & (F.col("n") >= min_count)), F.struct("words", "n", F.lit(True).alias("done")))
+        shorter = F.substring_index("words", " ", k - 1).alias("words")
+        flow = F.when(~F.col("done"), F.struct(shorter, "n", F.lit(False).alias("done")))
+        level = level.select("lang", F.inline(F.array_compact(F.array(complete, flow))))
+        level = level.groupBy("lang", "words", "done").agg(F.sum("n").alias("n"))
+    return stored(level.select("lang", "words", F.when(F.col("words") == "", 0).otherwise(size).alias("size"), "n"), "frequent-phrases")
 
 
 def compact_paths(edges: DataFrame, longest: int = LONGEST) -> DataFrame:
