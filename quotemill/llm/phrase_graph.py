@@ -7,6 +7,7 @@ leave its node, and once more for each piece of text that ends with it, so its c
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ CONTAINED_PERCENT = 50
 TOP = 2000
 BATCH_BYTES = 4 << 20
 ROWS_AT_ONCE = 1 << 16
+#: A node with more than one in so many edges has them dealt over as many tasks; every 16th edge of the first batches is looked at.
+SHARES = 256
+SAMPLE_STEP, SAMPLE_EDGES = 16, 1 << 16
 SCORE_SCALE = 1_000_000
 #: A-Z become small, tabs count as spaces, and these marks end a piece: . , ; : ! ? and line breaks.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -53,9 +57,9 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
 
 
 def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LONGEST) -> pa.RecordBatch:
-    """Different runs of ``longest`` words (``words``, joined by spaces) with their language and count ``n``.
+    """Different runs of ``longest`` words with their language and count ``n``: ``node`` (all but the last word) and ``next``.
 
-    A run also begins at each of the last words of a piece; there it has fewer words.
+    A run also begins at each of the last words of a piece; there it has fewer words, and no ``next``.
     """
     words, piece, text = _words(texts)
     words, langs = words.dictionary_encode(), langs.dictionary_encode()
@@ -73,17 +77,14 @@ def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LON
     _, at, n = np.unique(key, return_index=True, return_counts=True)
     lang, *parts = (c[at] for c in columns)
     texts_of = [words.dictionary.take(pa.array(p - 1, pa.int64(), mask=p == 0)) for p in parts]
-    joined = pc.binary_join_element_wise(*texts_of, pa.scalar(" ", pa.large_string()), null_handling="skip")
-    return pa.RecordBatch.from_arrays(
-        [langs.dictionary.take(pa.array(lang)), joined.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "words", "n"]
-    )
+    last = texts_of.pop() if len(parts) == longest else pa.nulls(len(n), pa.string())
+    node = pc.binary_join_element_wise(*texts_of, pa.scalar(" ", pa.large_string()), null_handling="skip")
+    columns = [langs.dictionary.take(pa.array(lang)), node.cast(pa.string()), last.cast(pa.string()), pa.array(n, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "node", "next", "n"])
 
 
 def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``count_edges`` over the whole corpus: ``lang`` (``und`` for null), ``words`` and ``n``. Null texts have no words.
-
-    Batches send each of their edges once, in an order that packs well; adding up before the shuffle would only mix it.
-    """
+    """``count_edges`` of each batch of texts: ``lang`` (``und`` for null), ``node``, ``next`` and ``n``. Null texts have no words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,26 +96,42 @@ def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest
                 give_back_memory()
 
     rows = docs.select(F.coalesce(docs[lang], F.lit("und")).alias("lang"), docs[text].cast("binary").alias("text"))
-    found = rows.mapInArrow(count, "lang string, words string, n long").repartition("lang", "words")
-    return found.groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "lang string, node string, next string, n long")
+
+
+def busy_nodes(edges: DataFrame) -> list[str]:
+    """Nodes that many different edges leave, by a bounded sample of edges. It only decides how evenly tasks are loaded."""
+    sample = edges.where(F.hash("node", "next") % SAMPLE_STEP == 0).select("node").take(SAMPLE_EDGES)
+    return [node for node, n in Counter(r["node"] for r in sample).items() if n * SHARES > len(sample)]
 
 
 def frequent_phrases(edges: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``words``, ``size`` (in words) and ``n`` of all phrases of up to ``longest`` words that occur often enough.
 
-    A row per language with no words has the number of all its words as ``n``.
+    A row per language with no words has the number of all its words as ``n``. Edges are shuffled once, by their node, so that
+    its flow is summed up where its edges are; those of a busy node are dealt over several tasks.
     """
-    level = edges.withColumn("done", F.lit(False))
+    often = F.col("n") >= min_count
+    share = F.when(F.col("node").isin(busy_nodes(edges)), F.pmod(F.hash("next"), F.lit(SHARES)) + 1).otherwise(0)
+    # Batches send each of their edges once, in an order that packs well; adding up before the shuffle would only mix it.
+    level = edges.withColumn("share", share).repartition("lang", "node", "share")
+    level = level.groupBy("lang", "node", "share", "next").agg(F.sum("n").alias("n"))
+    # All edges go on as flow of their node, and frequent ones also by themselves.
+    flow, both = F.array(F.lit(False)), F.array(F.lit(False), F.lit(True))
+    level = level.withColumn("done", F.explode(F.when(F.col("next").isNotNull() & often, both).otherwise(flow)))
+    level = level.groupBy("lang", "node", "share", F.when(F.col("done"), F.col("next")).alias("next")).agg(F.sum("n").alias("n"))
+    level = level.select("lang", F.concat_ws(" ", "node", "next").alias("words"), F.col("next").isNotNull().alias("done"), "n", "share")
     size = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
-    for k in range(longest, 0, -1):
-        # A frequent phrase is complete. All edges go on to the node of their first words; runs that end there with
-        # their piece already have its name.
-        complete = F.when(F.col("done") | ((size == k) & (F.col("n") >= min_count)), F.struct("words", "n", F.lit(True).alias("done")))
-        shorter = F.substring_index("words", " ", k - 1).alias("words")
-        flow = F.when(~F.col("done"), F.struct(shorter, "n", F.lit(False).alias("done")))
-        level = level.select("lang", F.inline(F.array_compact(F.array(complete, flow))))
-        level = level.groupBy("lang", "words", "done").agg(F.sum("n").alias("n"))
-    return stored(level.select("lang", "words", F.when(F.col("words") == "", 0).otherwise(size).alias("size"), "n"), "frequent-phrases")
+    for k in range(longest - 1, 0, -1):
+        # Runs that end with their piece already have the name of the node that they count for. The shares of a busy
+        # node meet in the next sum.
+        complete = F.col("done") | ((size == k) & (often | (F.col("share") > 0)))
+        shorter = F.struct(F.substring_index("words", " ", k - 1).alias("words"), "n", F.lit(False).alias("done"))
+        parts = F.array(F.when(complete, F.struct("words", "n", F.lit(True).alias("done"))), F.when(~F.col("done"), shorter))
+        level = level.select("lang", F.inline(F.array_compact(parts)))
+        level = level.groupBy("lang", "words", "done").agg(F.sum("n").alias("n")).withColumn("share", F.lit(0))
+    phrases = level.select("lang", "words", F.when(F.col("words") == "", 0).otherwise(size).alias("size"), "n")
+    return stored(phrases.where(often | (F.col("size") == 0)), "frequent-phrases")
 
 
 def compact_paths(edges: DataFrame, longest: int = LONGEST) -> DataFrame:

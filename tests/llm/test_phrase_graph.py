@@ -46,8 +46,9 @@ def made_up_rows() -> list[tuple]:
     return rows + [("en", text(5) + passage + text(5)) for _ in range(20)] + [("en", None), (None, ""), ("fr", "a " * 500), ("de", "x")]
 
 
-@pytest.mark.parametrize(("longest", "top"), [(3, 2000), (2, 7), (4, 2000)])
-def test_phrases(spark, longest, top):
+@pytest.mark.parametrize(("longest", "top", "shares"), [(3, 2000, 256), (2, 7, 3), (4, 2000, 1)])
+def test_phrases(spark, monkeypatch, longest, top, shares):
+    monkeypatch.setattr(phrase_graph, "SHARES", shares)
     rows = made_up_rows()
     table = spark.createDataFrame([(i, text, lang, "own", 1) for i, (lang, text) in enumerate(rows)], SCHEMA)
     found = phrase_graph.mine_phrases(table, longest=longest, min_count=5, top=top)
