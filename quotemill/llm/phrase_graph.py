@@ -8,11 +8,12 @@ leave its node, and once more for each piece of text that ends with it, so its c
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ CONTAINED_PERCENT = 50
 TOP = 2000
 BATCH_BYTES = 4 << 20
 ROWS_AT_ONCE = 1 << 16
-#: A node with more than one in so many edges has them dealt over as many tasks; every 16th edge of the first batches is looked at.
+BUCKET_BITS = 20
+#: A bucket with more than one in so many edges is busy; every 16th edge of the first batches is looked at.
 SHARES = 256
 SAMPLE_STEP, SAMPLE_EDGES = 16, 1 << 16
 SCORE_SCALE = 1_000_000
@@ -56,19 +58,20 @@ def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarra
     return cut.take(pa.array(np.arange(0, len(cut), 2))), piece, text
 
 
-def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LONGEST) -> pa.RecordBatch:
-    """Different runs of ``longest`` words with their language and count ``n``: ``node`` (all but the last word) and ``next``.
+def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LONGEST, busy: Sequence[int] = ()) -> pa.RecordBatch:
+    """Different runs of ``longest`` words (``words``, joined by spaces) with their language, count ``n`` and ``bucket``.
 
-    A run also begins at each of the last words of a piece; there it has fewer words, and no ``next``.
+    A run also begins at each of the last words of a piece; there it has fewer words. All edges from one node share a
+    bucket, but for those in ``busy`` ones: they are dealt over buckets below zero.
     """
     words, piece, text = _words(texts)
     words, langs = words.dictionary_encode(), langs.dictionary_encode()
     codes, kinds = words.indices.to_numpy().astype(np.int64) + 1, len(words.dictionary) + 1
     key = langs.indices.to_numpy()[text].astype(np.int64) if len(text) else np.zeros(0, np.int64)
     columns, bound = [key], len(langs.dictionary)
-    for ahead in range(min(longest, max(len(codes), 1))):
-        later = np.zeros(len(codes), np.int64)
-        later[: len(codes) - ahead] = np.where(piece[ahead:] == piece[: len(codes) - ahead], codes[ahead:], 0)
+    for ahead in range(longest):
+        later, rest = np.zeros(len(codes), np.int64), max(len(codes) - ahead, 0)
+        later[:rest] = np.where(piece[ahead:] == piece[:rest], codes[ahead:], 0)
         if bound * kinds >= 1 << 62:
             different, key = np.unique(key, return_inverse=True)
             bound = len(different)
@@ -76,60 +79,65 @@ def count_edges(langs: pa.StringArray, texts: pa.StringArray, longest: int = LON
         columns.append(later)
     _, at, n = np.unique(key, return_index=True, return_counts=True)
     lang, *parts = (c[at] for c in columns)
+    hashes = np.concatenate([np.zeros(1, np.uint64), hash_array(words.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)])
+    bucket = np.zeros(len(n), np.uint64)
+    for i, part in enumerate(parts):
+        if i == longest - 1:
+            place = (bucket >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        bucket = (bucket ^ hashes[part]) * np.uint64(0x9E3779B97F4A7C15)
+    dealt = -1 - (bucket >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    bucket = np.where(np.isin(place, np.array(busy, np.int32)), dealt, place)
     texts_of = [words.dictionary.take(pa.array(p - 1, pa.int64(), mask=p == 0)) for p in parts]
-    last = texts_of.pop() if len(parts) == longest else pa.nulls(len(n), pa.string())
-    node = pc.binary_join_element_wise(*texts_of, pa.scalar(" ", pa.large_string()), null_handling="skip")
-    columns = [langs.dictionary.take(pa.array(lang)), node.cast(pa.string()), last.cast(pa.string()), pa.array(n, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "node", "next", "n"])
+    joined = pc.binary_join_element_wise(*texts_of, pa.scalar(" ", pa.large_string()), null_handling="skip")
+    columns = [langs.dictionary.take(pa.array(lang)), joined.cast(pa.string()), pa.array(n, pa.int64()), pa.array(bucket)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "words", "n", "bucket"])
 
 
-def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST) -> DataFrame:
-    """``count_edges`` of each batch of texts: ``lang`` (``und`` for null), ``node``, ``next`` and ``n``. Null texts have no words."""
+def graph_edges(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST, busy: Sequence[int] = ()) -> DataFrame:
+    """``count_edges`` of each batch of texts, with ``und`` for a null language. Null texts have no words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts_of(batch, 1, BATCH_BYTES):
-                found = count_edges(part.column(0), part.column(1).cast(pa.string()), longest)
+                found = count_edges(part.column(0), part.column(1).cast(pa.string()), longest, busy)
                 for first in range(0, found.num_rows, ROWS_AT_ONCE):
                     yield found.slice(first, ROWS_AT_ONCE)
                 del found
                 give_back_memory()
 
     rows = docs.select(F.coalesce(docs[lang], F.lit("und")).alias("lang"), docs[text].cast("binary").alias("text"))
-    return rows.mapInArrow(count, "lang string, node string, next string, n long")
+    return rows.mapInArrow(count, "lang string, words string, n long, bucket int")
 
 
-def busy_nodes(edges: DataFrame) -> list[str]:
-    """Nodes that many different edges leave, by a bounded sample of edges. It only decides how evenly tasks are loaded."""
-    sample = edges.where(F.hash("node", "next") % SAMPLE_STEP == 0).select("node").take(SAMPLE_EDGES)
-    return [node for node, n in Counter(r["node"] for r in sample).items() if n * SHARES > len(sample)]
+def busy_buckets(edges: DataFrame) -> list[int]:
+    """Buckets with more than one in ``SHARES`` edges of a bounded sample. They only decide how evenly tasks are loaded."""
+    sample = edges.where(F.hash("words") % SAMPLE_STEP == 0).select("bucket").take(SAMPLE_EDGES)
+    return [bucket for bucket, n in Counter(r["bucket"] for r in sample).items() if n * SHARES > len(sample)]
 
 
 def frequent_phrases(edges: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``words``, ``size`` (in words) and ``n`` of all phrases of up to ``longest`` words that occur often enough.
 
-    A row per language with no words has the number of all its words as ``n``. Edges are shuffled once, by their node, so that
-    its flow is summed up where its edges are; those of a busy node are dealt over several tasks.
+    A row per language with no words has the number of all its words as ``n``. Edges are shuffled once, by their bucket, so
+    that the flow of a node is summed up where its edges are.
     """
     often = F.col("n") >= min_count
-    share = F.when(F.col("node").isin(busy_nodes(edges)), F.pmod(F.hash("next"), F.lit(SHARES)) + 1).otherwise(0)
+    size = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
     # Batches send each of their edges once, in an order that packs well; adding up before the shuffle would only mix it.
-    level = edges.withColumn("share", share).repartition("lang", "node", "share")
-    level = level.groupBy("lang", "node", "share", "next").agg(F.sum("n").alias("n"))
+    level = edges.repartition("bucket").groupBy("bucket", "lang", "words").agg(F.sum("n").alias("n"))
     # All edges go on as flow of their node, and frequent ones also by themselves.
     flow, both = F.array(F.lit(False)), F.array(F.lit(False), F.lit(True))
-    level = level.withColumn("done", F.explode(F.when(F.col("next").isNotNull() & often, both).otherwise(flow)))
-    level = level.groupBy("lang", "node", "share", F.when(F.col("done"), F.col("next")).alias("next")).agg(F.sum("n").alias("n"))
-    level = level.select("lang", F.concat_ws(" ", "node", "next").alias("words"), F.col("next").isNotNull().alias("done"), "n", "share")
-    size = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
+    level = level.withColumn("done", F.explode(F.when(often & (size == longest), both).otherwise(flow)))
+    node = F.when(F.col("done"), F.col("words")).otherwise(F.substring_index("words", " ", longest - 1))
+    level = level.groupBy("bucket", "lang", node.alias("words"), "done").agg(F.sum("n").alias("n"))
     for k in range(longest - 1, 0, -1):
-        # Runs that end with their piece already have the name of the node that they count for. The shares of a busy
-        # node meet in the next sum.
-        complete = F.col("done") | ((size == k) & (often | (F.col("share") > 0)))
+        # Runs that end with their piece already have the name of the node that they count for. Flows that are dealt over
+        # several buckets meet in the next sum.
+        complete = F.col("done") | ((size == k) & (often | (F.col("bucket") < 0)))
         shorter = F.struct(F.substring_index("words", " ", k - 1).alias("words"), "n", F.lit(False).alias("done"))
         parts = F.array(F.when(complete, F.struct("words", "n", F.lit(True).alias("done"))), F.when(~F.col("done"), shorter))
         level = level.select("lang", F.inline(F.array_compact(parts)))
-        level = level.groupBy("lang", "words", "done").agg(F.sum("n").alias("n")).withColumn("share", F.lit(0))
+        level = level.groupBy("lang", "words", "done").agg(F.sum("n").alias("n")).withColumn("bucket", F.lit(0))
     phrases = level.select("lang", "words", F.when(F.col("words") == "", 0).otherwise(size).alias("size"), "n")
     return stored(phrases.where(often | (F.col("size") == 0)), "frequent-phrases")
 
@@ -206,7 +214,8 @@ def mine_phrases(
     length of the longest passage without a branch that a phrase runs through, or null if it is part of no frequent edge.
     Repeated rows count each time; an empty table, or one of null texts, gives no phrases.
     """
-    phrases = frequent_phrases(graph_edges(docs, text, lang, longest), longest, min_count)
+    busy = busy_buckets(graph_edges(docs, text, lang, longest))
+    phrases = frequent_phrases(graph_edges(docs, text, lang, longest, busy), longest, min_count)
     paths = compact_paths(phrases.where(F.col("size") == longest), longest)
     longer = phrases.where("size > 1").join(paths, ["lang", "words"], "left").select("lang", "words", "size", "n", "path_words")
     pieces = longer.withColumn("part_size", F.explode(F.sequence(F.lit(2), F.col("size")))).withColumn(
