@@ -25,7 +25,7 @@ MIN_COUNT = 10
 #: A phrase goes if a longer one takes up at least this share of its occurrences.
 CONTAINED_PERCENT = 50
 TOP = 2000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 ROWS_AT_ONCE = 1 << 16
 BUCKET_BITS = 20
 #: A bucket with more than one in so many edges is busy; every 16th edge of the first batches is looked at.
@@ -154,24 +154,23 @@ def compact_paths(edges: DataFrame, longest: int = LONGEST) -> DataFrame:
     single = lambda side, name: (
         edges.groupBy("lang", node(side).alias("node")).agg(F.count("*").alias(f"n_{name}"), F.min("words").alias(name)).where(f"n_{name} = 1")
     )
-    links = single(-1, "up").join(single(1, "words"), ["lang", "node"]).where("up <> words").select("lang", "words", "up")
-    state = edges.join(links, ["lang", "words"], "left").select(
-        "lang", "words", F.coalesce("up", "words").alias("up"), F.col("up").isNotNull().cast("long").alias("steps")
-    )
-    state, moving = stored(state, "phrase-paths"), None
+    links = single(-1, "up").join(single(1, "words"), ["lang", "node"]).where("up <> words")
+    # Edges without a link are the first of their path and need no rounds.
+    state, moving = stored(links.select("lang", "words", "up", F.lit(1).cast("long").alias("steps")), "phrase-paths"), None
     while True:
         above = state.select("lang", F.col("words").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
-        state = stored(
-            state.join(above, ["lang", "up"]).select(
-                "lang", "words", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), (F.col("more") > 0).alias("moved")
-            ),
-            "phrase-paths",
+        moved = F.col("next").isNotNull()
+        state = state.join(above, ["lang", "up"], "left").select(
+            "lang", "words", F.coalesce("next", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), moved.alias("moved")
         )
+        state = stored(state, "phrase-paths")
         before, moving = moving, state.where("moved").count()
         if moving in (0, before):
             break
     # The paths have ended; what still moves goes round in a ring.
-    ends = state.select("lang", "words", F.when(~F.col("moved"), F.col("up")).otherwise(F.col("words")).alias("path"), F.when(~F.col("moved"), F.col("steps")).otherwise(0).alias("steps"))
+    ends = edges.join(state.where("not moved"), ["lang", "words"], "left").select(
+        "lang", "words", F.coalesce("up", "words").alias("path"), F.coalesce("steps", F.lit(0)).alias("steps")
+    )
     lengths = ends.groupBy("lang", "path").agg((F.max("steps") + longest).alias("path_words"))
     return ends.join(lengths, ["lang", "path"]).select("lang", "words", "path", "path_words")
 
