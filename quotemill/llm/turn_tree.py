@@ -37,7 +37,8 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
         F.octet_length(text).cast("long").alias("size"), F.xxhash64(F.lit(1), role, text).alias("a"), F.xxhash64(F.lit(2), role, text).alias("b"),
     )
     tied = rows.groupBy("conv", "turn").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least <> most")
-    tied = tied.select(F.col("conv").alias("tied_conv"), F.col("turn").alias("tied_turn"))
+    # Stored, their size is known before the join, so that few of them never make all texts move.
+    tied = stored(tied.select(F.col("conv").alias("tied_conv"), F.col("turn").alias("tied_turn")), "tied-turns")
     same = (F.col("conv") == F.col("tied_conv")) & F.col("turn").eqNullSafe(F.col("tied_turn"))
     rows = rows.join(tied, same, "left").withColumn("tied_text", F.when(F.col("tied_conv").isNotNull(), F.col("text")))
     order = Window.partitionBy("conv").orderBy(F.asc_nulls_first("turn"), "role", "tied_text")
