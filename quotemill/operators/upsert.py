@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.values import nan_to_null
+
 _S = "__source_row"
 
 
@@ -127,6 +129,23 @@ def upsert(
     return updated.unionByName(target_unkeyed).unionByName(inserted).unionByName(source_unkeyed)
 
 
+def changed_values(target: DataFrame, source: DataFrame, keys: Sequence[str], update_cols: Sequence[str]) -> DataFrame:
+    """Target rows to which the upsert gives another value: ``keys``, then ``old_`` and ``new_`` columns.
+
+    Values compare exactly. NaN counts as null, and null equals null. A row per target row, so equal target rows give
+    equal results; rows that the upsert only stamps, and source rows without a match, are left out.
+    """
+    both = ("old", target), ("new", source)
+    sides = [
+        side.where(_all_keys_present(keys)).select(*keys, *[nan_to_null(F.col(c)).alias(f"{name}_{c}") for c in update_cols])
+        for name, side in both
+    ]
+    differs = F.lit(False)
+    for c in update_cols:
+        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return sides[0].join(sides[1], list(keys)).where(differs)
+
+
 def _conform(source: DataFrame, target: DataFrame, stamp_col: str, stamp: Column | None) -> DataFrame:
     """Source rows shaped as target rows: missing columns null, the stamp column set to ``stamp``."""
     types = dict(target.dtypes)

@@ -8,20 +8,28 @@ that month: a refresh reads and rewrites exactly the months it recomputes.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.calendar import fact_month, label_month_range, month_text
+from quotemill.functions.calendar import fact_month, label_month_range, month_text, year_week
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff, weekly_price_means
-from quotemill.operators.upsert import upsert
+from quotemill.operators.upsert import RepeatedMatchingKeys, upsert
 from quotemill.plans import staging as staging_jobs
 from quotemill.schemas import FACT, FACT_KEYS, FACT_MEANS, MEAN_COLUMNS
 from quotemill.sources import landing
 from quotemill.sources.month_table import MonthTable, distinct_months
 
+log = logging.getLogger(__name__)
+
+
+def _run_id(kind: str, run_ts: dt.datetime | None, *parameters: object) -> str:
+    """A restart finds a run by its time and parameters; a run without a time is always a new one."""
+    return ":".join(str(p) for p in (kind, *parameters, run_ts or uuid.uuid4().hex))
+
 
 def fact_table(spark: SparkSession, root: str, base: str | None = None) -> MonthTable:
     """The fact table at ``root``, laid out by the month of ``year_week``; ``base`` as for staging."""
@@ -107,6 +115,61 @@ def refresh_fact_table(
     refresh_fact_from(staged, fact, cutoff, run_ts, months, tag)
 
 
+def refresh_changed_groups(
+    staging: MonthTable,
+    fact: MonthTable,
+    since: dt.datetime,
+    cutoff: str | dt.date = DEFAULT_CUTOFF,
+    run_ts: dt.datetime | None = None,
+    tag: str | None = None,
+) -> list[str]:
+    """Refresh only the fact groups with a staged row stamped after ``since``; returns the months refreshed.
+
+    The stamped rows name the groups that changed. Staging is then read in their months alone and reduced to these groups
+    before any mean is taken, so the work grows with the changes, not with the table. The means cover all staged rows of a
+    changed group. Every other fact row stays as it is, even where staging would now give other means. Rows that were
+    inserted and never updated carry no stamp and select no group.
+    """
+    if tag and fact.has_tag(tag):
+        return []
+    newer = F.col("created_at") > F.lit(str(since)).cast("timestamp_ntz")
+    stamped = since_cutoff(staging.read(min_month=_cutoff_month(cutoff)).where(newer), cutoff)
+    changed = stamped.where(F.col("Name").isNotNull() & F.col("volume").isNotNull())
+    months = sorted(distinct_months(changed, month_text(F.col("date"))))
+    groups = changed.select(year_week(F.col("date")).alias("year_week"), "Name", "volume").distinct()
+    rows = staging.read(months).withColumn("year_week", year_week(F.col("date")))
+    rows = rows.join(groups, ["year_week", "Name", "volume"], "left_semi")
+    upsert_means(fact, weekly_price_means(rows, cutoff), months, run_ts, tag)
+    return months
+
+
+def run_deliveries(
+    staging: MonthTable,
+    fact: MonthTable,
+    price_bars: DataFrame,
+    cutoff: str | dt.date = DEFAULT_CUTOFF,
+) -> list[staging_jobs.UpsertOutcome]:
+    """One whole run per delivery batch, in order: upsert it into staging, then refresh the fact table from all of staging.
+
+    Each run is stamped with the batch's latest arrival. Both tables record it under the batch's id, the fact table last,
+    so a job that stopped anywhere goes on with the first step not recorded. A batch that fails changes neither table
+    and ends the job.
+    """
+    outcomes = []
+    for batch_id, received in staging_jobs.batch_arrivals(price_bars):
+        finished = f"delivery:{batch_id}"
+        if fact.has_tag(finished):
+            continue
+        try:
+            outcomes.append(staging_jobs.apply_batch(staging, price_bars, batch_id, received))
+        except RepeatedMatchingKeys as err:
+            log.error("batch %s not applied, fact table not refreshed: %s", batch_id, err)
+            outcomes.append(staging_jobs.UpsertOutcome(f"batch:{batch_id}", applied=False, error=str(err)))
+            break
+        refresh_fact_table(staging, fact, cutoff, received, tag=finished)
+    return outcomes
+
+
 def refresh_touched_months(
     staging: MonthTable,
     fact: MonthTable,
@@ -136,9 +199,9 @@ def backfill_by_month(
     ``work_folder/means-<id>`` folder, which the fact table's log records. Each month is then merged,
     written and committed by itself, tagged ``<run_id>:<yyyy-MM>``. A stop leaves every committed month in
     place; a restart with the same ``run_id`` (by default made of cutoff and ``run_ts``) reads the means
-    already written and goes on with the next month. Returns the months committed by this call.
+    already written and goes on with the next month. With neither given, each call is a new backfill. Returns the months committed by this call.
     """
-    run_id = run_id or f"backfill:{cutoff}:{run_ts}"
+    run_id = run_id or _run_id("backfill", run_ts, cutoff)
     spark, means_tag = staging.spark, f"{run_id}:means="
     means_path = next((t[len(means_tag) :] for t in fact.tags() if t.startswith(means_tag)), None)
     if means_path is None:
@@ -171,12 +234,13 @@ def load_and_refresh_run(
 ) -> None:
     """Load the landing folder into staging, then refresh the fact table from the whole staging table.
 
-    The two steps are two commits tagged with ``run_id`` (by default derived from the parameters).
-    A restart with the same parameters finds the load's tag and does not load the files again; the
+    The two steps are two commits tagged with ``run_id`` (by default derived from ``run_ts`` and the
+    parameters). A restart with the same ones finds the load's tag and does not load the files again;
+    without ``run_id`` and ``run_ts`` each call is a new run. The
     fact write is one commit, so a stop during it leaves no partly written fact table. A failed load
     raises before anything is written, and the refresh does not run.
     """
-    run_id = run_id or f"run:{folder}:{cutoff}:{run_ts}"
+    run_id = run_id or _run_id("run", run_ts, folder, cutoff, limit)
     staging_jobs.load_price_files(
         spark, files, lines, staging, work_folder, run_ts, folder, limit, tag=f"{run_id}:load"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.calendar import date_month_range, month_text
-from quotemill.operators.upsert import RepeatedMatchingKeys, check_no_repeated_matching_keys, upsert
+from quotemill.operators.upsert import RepeatedMatchingKeys, changed_values, check_no_repeated_matching_keys, upsert
 from quotemill.schemas import BAR_COLUMNS, BARS, PRICE_COLUMNS, STAGING, STAGING_KEYS
 from quotemill.sources import landing
 from quotemill.sources.month_table import MonthTable, distinct_months
@@ -54,11 +54,14 @@ def upsert_bars(
     bars: DataFrame,
     run_ts: dt.datetime | None,
     tag: str | None = None,
+    changes_folder: str | None = None,
 ) -> UpsertOutcome:
     """Upsert typed bars into staging on ``(date, volume, Name)`` in one all-or-nothing commit.
 
     Raises :class:`RepeatedMatchingKeys`, before anything is written, when a key that matches a
     staged row occurs more than once in ``bars``. Only the months of ``bars`` are read and rewritten.
+    With a ``changes_folder``, the prices that the upsert changes are written to a new folder in it, which
+    the commit records (see :func:`recorded_changes`).
     """
     bars = bars.select(*BAR_COLUMNS)
     months = distinct_months(bars, month_text(F.col("date")))
@@ -69,10 +72,32 @@ def upsert_bars(
     target = staging.read(months)
     check_no_repeated_matching_keys(target, bars, STAGING_KEYS)
     merged = upsert(target, bars, STAGING_KEYS, PRICE_COLUMNS, run_ts)
-    staging.commit_months(merged, months, tag)
+    notes = None
+    if changes_folder is not None:
+        notes = {CHANGES: f"{changes_folder}/{uuid.uuid4().hex[:12]}"}
+        changes = changed_values(target, bars, STAGING_KEYS, PRICE_COLUMNS)
+        changes.withColumn("tag", F.lit(tag)).write.parquet(notes[CHANGES])
+    staging.commit_months(merged, months, tag, notes)
     return UpsertOutcome(tag, applied=True)
 
 
+CHANGES = "changes"
+"""Kind of the notes that lead from a commit to the prices it changed."""
+
+
+def recorded_changes(staging: MonthTable) -> DataFrame:
+    """Every price change that a commit has recorded: match key, ``old_`` and ``new_`` prices, and the commit's ``tag``.
+
+    A change written by an upsert that never committed belongs to no commit and is not returned.
+    """
+    folders = staging.notes(CHANGES)
+    prices = ", ".join(f"{side}_{c} double" for side in ("old", "new") for c in PRICE_COLUMNS)
+    schema = f"date date, volume long, Name string, {prices}, tag string"
+    if not folders:
+        return staging.spark.createDataFrame([], schema)
+    return staging.spark.read.schema(schema).parquet(*folders)
+
+
 # ---- landing-folder loads --------------------------------------------------------------------
 
 
@@ -141,18 +166,20 @@ def apply_batch(
     batch_id: int,
     run_ts: dt.datetime | None,
     part: str = "",
+    changes_folder: str | None = None,
 ) -> UpsertOutcome:
-    """Upsert delivery batch ``batch_id`` into staging, once: a batch already committed is skipped.
+    """Upsert delivery batch ``batch_id`` into staging, once: a batch already committed, or withdrawn, is skipped.
 
     ``part`` names one part of a batch that arrives in several; each part is applied once.
     """
     tag = f"batch:{batch_id}{part}"
-    if staging.has_tag(tag) or batch_id in _caught_up(staging):
+    if staging.has_tag(tag) or batch_id in _caught_up(staging) or staging.has_tag(f"{WITHDRAWN}{batch_id}"):
         return UpsertOutcome(tag, applied=False, skipped=True)
-    return upsert_bars(staging, batch_bars(price_bars, batch_id), run_ts, tag)
+    return upsert_bars(staging, batch_bars(price_bars, batch_id), run_ts, tag, changes_folder)
 
 
 CATCH_UP = "caught-up:"
+WITHDRAWN = "withdrawn:"
 
 
 def _caught_up(staging: MonthTable) -> set[int]:
@@ -174,7 +201,9 @@ def batch_arrivals(price_bars: DataFrame) -> list[tuple[int, dt.datetime]]:
     return [(r["batch_id"], r["received_at"]) for r in rows]
 
 
-def apply_batches_in_order(staging: MonthTable, price_bars: DataFrame) -> list[UpsertOutcome]:
+def apply_batches_in_order(
+    staging: MonthTable, price_bars: DataFrame, changes_folder: str | None = None
+) -> list[UpsertOutcome]:
     """Apply every delivery batch in ascending ``batch_id``, each stamped with its latest arrival.
 
     Each batch is its own commit, tagged with its id, so a rerun skips the batches already applied
@@ -184,7 +213,7 @@ def apply_batches_in_order(staging: MonthTable, price_bars: DataFrame) -> list[U
     outcomes = []
     for batch_id, received in batch_arrivals(price_bars):
         try:
-            outcome = apply_batch(staging, price_bars, batch_id, received)
+            outcome = apply_batch(staging, price_bars, batch_id, received, changes_folder=changes_folder)
         except RepeatedMatchingKeys as err:
             log.error("batch %s not applied: %s", batch_id, err)
             outcomes.append(UpsertOutcome(f"batch:{batch_id}", applied=False, error=str(err)))
@@ -193,6 +222,36 @@ def apply_batches_in_order(staging: MonthTable, price_bars: DataFrame) -> list[U
     return outcomes
 
 
+def withdraw_batch(staging: MonthTable, price_bars: DataFrame, batch_id: int) -> list[UpsertOutcome]:
+    """Leave staging as if delivery batch ``batch_id`` had never arrived.
+
+    The batches after it are applied again, without it, to the table as it was before it; the result becomes the table's own
+    in one commit. That commit also records the withdrawal, so no later run applies the batch. If the batch had stopped a run,
+    the batches after it are applied now. A batch withdrawn before changes nothing, nor does one that ``price_bars`` lacks.
+
+    Raises ``ValueError`` if something other than delivery batches was loaded since: it could not be applied again.
+    """
+    withdrawn = {t for t in staging.tags() if t.startswith(WITHDRAWN)}
+    if f"{WITHDRAWN}{batch_id}" in withdrawn or price_bars.where(F.col("batch_id") == batch_id).isEmpty():
+        return []
+    if batch_id in _caught_up(staging):
+        raise ValueError(f"batch {batch_id} was applied together with others and cannot be withdrawn alone")
+    commits = [(version, t or "") for version, t in staging.versions()]
+    commits_of = lambda batch: [version for version, t in commits if f"{t}:".startswith(f"batch:{batch}:")]
+    first = min(commits_of(batch_id), default=None)
+    if first is not None:
+        # Earlier states still hold what batches withdrawn since had changed.
+        first = min([first, *(v for t in withdrawn for v in commits_of(t[len(WITHDRAWN) :]))])
+        if other := [t for version, t in commits if version > first and not t.startswith(("batch:", WITHDRAWN))]:
+            raise ValueError(f"batch {batch_id} cannot be withdrawn: other loads came after it, such as {other[0]!r}")
+    before = staging.branch(first)
+    for gone in sorted(withdrawn | {f"{WITHDRAWN}{batch_id}"}):
+        before.commit_tag(gone)
+    outcomes = apply_batches_in_order(before, price_bars)
+    staging.adopt(before)
+    return outcomes
+
+
 def apply_all_batches(staging: MonthTable, price_bars: DataFrame, run_ts: dt.datetime | None) -> UpsertOutcome:
     """One upsert of every delivery batch at once; a key repeated across batches that matches
     staging fails the whole catch-up and leaves staging unchanged."""

@@ -25,6 +25,7 @@ from quotemill.operators.upsert import RepeatedMatchingKeys
 from quotemill.plans import fact as fact_jobs
 from quotemill.plans import history_reports, landing_reports, reports
 from quotemill.plans import staging as staging_jobs
+from quotemill.schemas import PRICE_COLUMNS, STAGING_KEYS
 from quotemill.session import new_run_folder
 from quotemill.sources import landing
 from quotemill.sources.tables import (
@@ -49,6 +50,11 @@ RETRY_RUN_TS = dt.datetime(2019, 4, 3, 1, 0, 0)
 DEFAULT_BATCH = 1
 SAMPLE_FILES = 5
 
+DEFAULT_SINCE = dt.datetime(2018, 12, 1)
+"""Time of the run before, for refreshes of what changed since."""
+
+WITHDRAWN_BATCH = 7
+
 
 def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, LANDING_FILES), read_table(spark, tables_dir, LANDING_LINES)
@@ -293,6 +299,35 @@ def apply_price_batches_in_order(spark: SparkSession, tables_dir: str) -> DataFr
     return staging.read()
 
 
+def delivery_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies every delivery batch in order and returns the staged prices that each really changed, old and new."""
+    run = new_run_folder(spark, "price-changes")
+    staging = staging_in_run(spark, tables_dir, run)
+    staging_jobs.apply_batches_in_order(staging, read_table(spark, tables_dir, PRICE_BARS), f"{run}/changes")
+    batch_id = F.substring_index("tag", ":", -1).cast("bigint").alias("batch_id")
+    values = [f"{side}_{c}" for side in ("old", "new") for c in PRICE_COLUMNS]
+    return staging_jobs.recorded_changes(staging).select(batch_id, *STAGING_KEYS, *values)
+
+
+def withdraw_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies every delivery batch in order, then takes one back, and returns staging as if it had never arrived."""
+    staging = staging_in_run(spark, tables_dir, new_run_folder(spark, "withdraw-batch"))
+    price_bars = read_table(spark, tables_dir, PRICE_BARS)
+    staging_jobs.apply_batches_in_order(staging, price_bars)
+    staging_jobs.withdraw_batch(staging, price_bars, WITHDRAWN_BATCH)
+    return staging.read()
+
+
+def expire_old_staging_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies every delivery batch to a copy of staging, removes the copies of rows that are no longer used, and
+    returns all rows left in the table's storage."""
+    root = f"{new_run_folder(spark, 'expire-copies')}/staging"
+    staging = staging_jobs.rewrite_by_month(spark, read_table(spark, tables_dir, STAGED_PRICES), root)
+    staging_jobs.apply_batches_in_order(staging, read_table(spark, tables_dir, PRICE_BARS))
+    staging.remove_old_copies()
+    return staging.stored_rows()
+
+
 def rewrite_staging_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrites staging laid out by calendar month and returns it with its ``month`` column."""
     root = f"{new_run_folder(spark, 'rewrite-staging')}/staging"
@@ -350,6 +385,22 @@ def refresh_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.read()
 
 
+def refresh_fact_since_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refreshes only the fact groups with staged rows stamped since the last run, and returns the fact table."""
+    run = new_run_folder(spark, "refresh-since")
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
+    fact_jobs.refresh_changed_groups(staging, fact, DEFAULT_SINCE, DEFAULT_CUTOFF, DEFAULT_RUN_TS)
+    return fact.read()
+
+
+def run_deliveries_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs load and fact refresh once per delivery batch and returns the fact table after the last run."""
+    run = new_run_folder(spark, "run-deliveries")
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
+    fact_jobs.run_deliveries(staging, fact, read_table(spark, tables_dir, PRICE_BARS))
+    return fact.read()
+
+
 def upsert_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts weekly means of all delivery batches into the fact table."""
     run = new_run_folder(spark, "upsert-fact")
@@ -390,7 +441,7 @@ def restart_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_folder(spark, "restart-refresh")
     files, lines = _landing(spark, tables_dir)
     staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
-    run_id = f"run:{landing.DEFAULT_FOLDER}:{DEFAULT_CUTOFF}:{DEFAULT_RUN_TS}"
+    run_id = f"run:{DEFAULT_RUN_TS}"
     try:
         staging_jobs.load_price_files(spark, files, lines, staging, run, DEFAULT_RUN_TS, tag=f"{run_id}:load")
         fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, DEFAULT_RUN_TS, run_id=run_id)

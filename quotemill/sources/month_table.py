@@ -4,8 +4,8 @@ Spark cannot ``MERGE`` into a Parquet table, and overwriting a Parquet path that
 deletes the input before it is read. This table therefore never overwrites: each commit writes the
 rewritten months to a fresh folder (``data/<id>/month=<yyyy-MM>/``, partitioned by month with
 ``partitionBy``) and then appends one small JSON file to the commit log (``_log/``) that points those
-months at the new folder. One data folder may be published in several commits, one month at a time. Readers list the log, take the newest folder of each month and read
-only those folders.
+months at the new folder. One data folder may be published in several commits, one month at a time.
+Readers list the log, take the newest folder of each month and read only those folders.
 
 * A job that fails or is stopped before its log file lands leaves the table exactly as it was: the
   half-written folder is never referenced. That one file is the commit, so a commit is all or nothing.
@@ -14,6 +14,8 @@ only those folders.
   already been committed and skip it.
 * The table may start from a *base*: any existing Parquet table of the same columns, read in place.
   Months that a commit has rewritten are taken from the commit, the others from the base.
+* Earlier states stay readable (:meth:`MonthTable.branch`) until their copies are removed
+  (:meth:`MonthTable.remove_old_copies`).
 
 The log holds one row per rewritten month per commit, so it stays small (months x commits) and is
 read on the driver; data rows never are. One writer at a time is assumed.
@@ -21,6 +23,7 @@ read on the driver; data rows never are. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -31,6 +34,8 @@ from pyspark.sql import types as T
 
 MONTH = "month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FROM_BASE = "base"
+"""In place of a folder: the month is again as in the base."""
 
 LOG_SCHEMA = T.StructType(
     [
@@ -68,6 +73,8 @@ class MonthTable:
         self.base = base
         self.month_range = month_range
         self._entries: list | None = None
+        self._is_branch = False
+        self._written: dict[str, dt.datetime] = {}
 
     # ---- commit log -------------------------------------------------------------------------
     def _log(self) -> list:
@@ -81,13 +88,15 @@ class MonthTable:
         return self._entries
 
     def _append_log(self, rows: list[tuple]) -> None:
-        frame = self.spark.createDataFrame(rows, LOG_SCHEMA)
-        frame.coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        if not self._is_branch:
+            frame = self.spark.createDataFrame(rows, LOG_SCHEMA)
+            frame.coalesce(1).write.mode("append").json(f"{self.root}/_log")
         self._entries = self._log() + [_row(r) for r in rows]
 
     def refresh(self) -> None:
         """Forget the cached commit log, to see commits made by another writer."""
-        self._entries = None
+        if not self._is_branch:
+            self._entries = None
 
     def tags(self) -> set[str]:
         """Tags of all commits so far."""
@@ -105,7 +114,60 @@ class MonthTable:
             seen = newest.get(r["month"])
             if seen is None or r["version"] > seen[0]:
                 newest[r["month"]] = (r["version"], r["path"])
-        return {m: p for m, (_, p) in newest.items()}
+        return {m: p for m, (_, p) in newest.items() if p != FROM_BASE}
+
+    def versions(self) -> list[tuple[int, str | None]]:
+        """``(version, tag)`` of every commit, oldest first."""
+        return sorted(((r["version"], r["tag"]) for r in self._log() if r["kind"] == "commit"), key=lambda v: v[0])
+
+    def notes(self, kind: str) -> list[str]:
+        """Locations that commits have recorded as ``kind``, oldest first."""
+        return [r["path"] for r in sorted(self._log(), key=lambda r: r["version"]) if r["kind"] == kind]
+
+    # ---- earlier states ---------------------------------------------------------------------
+    def branch(self, before: int | None = None) -> MonthTable:
+        """The table as it was before version ``before`` (as it is now, by default), to try changes on.
+
+        Commits to a branch write data but no log, so nobody else sees them until :meth:`adopt` takes
+        them over. A branch that is given up leaves only unused data folders.
+        """
+        other = MonthTable(self.spark, self.root, self.schema, self.month_of, self.base, self.month_range)
+        other._entries = [r for r in self._log() if before is None or r["version"] < before]
+        other._is_branch = True
+        return other
+
+    def adopt(self, other: MonthTable, tags: Iterable[str] = ()) -> int:
+        """Make the state of a branch the table's own in one commit, with its new tags and ``tags``; returns the version."""
+        mine, theirs = self._current(), other._current()
+        months = [m for m in {**mine, **theirs} if m not in mine or m not in theirs or mine[m] != theirs[m]]
+        version = 1 + max((r["version"] for r in self._log()), default=0)
+        entries = [(version, "month", m, theirs.get(m, FROM_BASE), None) for m in months]
+        new = sorted((other.tags() - self.tags()) | set(tags))
+        self._append_log(entries + [(version, "commit", None, None, tag) for tag in new or [None]])
+        self._written.update(other._written)
+        return version
+
+    def remove_old_copies(self, min_age: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Remove the month folders that this object wrote at least ``min_age`` ago and the table no longer uses.
+
+        Returns the removed folders. Folders written by other runs are never touched. Only whole folders that no current
+        month points at go, so readers of the current state are not disturbed and a stopped clean-up can be repeated. An earlier
+        state whose folders are gone can no longer be read.
+        """
+        used, now = set(self._current().values()), dt.datetime.now()
+        removed = []
+        for folder, written in self._written.items():
+            if now - written < min_age:
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+            if not files.exists(path):
+                continue
+            for entry in files.listStatus(path):
+                month = f"{folder}/{entry.getPath().getName()}"
+                if entry.isDirectory() and month not in used and files.delete(entry.getPath(), True):
+                    removed.append(month)
+        return removed
 
     def exists(self) -> bool:
         """Whether the table has a base or at least one commit."""
@@ -161,6 +223,10 @@ class MonthTable:
             rows = rows.withColumn(MONTH, self.month_of())
         return rows
 
+    def stored_rows(self) -> DataFrame:
+        """Every row in the table's data folders, whether the table still uses it or not; the base is not among them."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/*/*")
+
     def months(self) -> DataFrame:
         """Distinct months of the table as a one-column DataFrame (``month``)."""
         return self.read(with_month=True).select(MONTH).distinct()
@@ -174,28 +240,35 @@ class MonthTable:
         merges small ones), then partitioned into one folder per month.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        self._written[folder] = dt.datetime.now()
         frame = rows.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(MONTH, self.month_of())
         frame.hint("rebalance", MONTH).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
         return folder
 
-    def publish(self, folder: str, months: Iterable[str | None], tag: str | None = None) -> int:
+    def publish(
+        self, folder: str, months: Iterable[str | None], tag: str | None = None, notes: dict[str, str] | None = None
+    ) -> int:
         """Point ``months`` at their sub-folders of ``folder`` in one commit; returns its version.
 
-        Every listed month must hold rows in ``folder``. One small log file is the whole commit.
+        Every listed month must hold rows in ``folder``. One small log file is the whole commit. ``notes`` records
+        locations that belong to it, by kind (see :meth:`notes`).
         """
         version = 1 + max((r["version"] for r in self._log()), default=0)
         entries = [(version, "month", m, _month_folder(folder, m), tag) for m in dict.fromkeys(months)]
+        entries += [(version, kind, None, place, tag) for kind, place in (notes or {}).items()]
         entries.append((version, "commit", None, folder, tag))
         self._append_log(entries)
         return version
 
-    def commit_months(self, rows: DataFrame, months: Iterable[str | None], tag: str | None = None) -> int:
+    def commit_months(
+        self, rows: DataFrame, months: Iterable[str | None], tag: str | None = None, notes: dict[str, str] | None = None
+    ) -> int:
         """Replace the content of ``months`` with ``rows`` in one commit; returns the new version.
 
         Every listed month must hold at least one row of ``rows``, and ``rows`` no row of another
         month: callers list the months of the source they merge, so both hold by construction.
         """
-        return self.publish(self.write_months(rows), months, tag)
+        return self.publish(self.write_months(rows), months, tag, notes)
 
     def commit_empty(self, months: Iterable[str | None], tag: str | None = None) -> int:
         """Replace the content of ``months`` with no rows in one commit; returns the new version."""
