@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else dt.datetime.now()
     staging = staging_jobs.staging_table(spark, args.staging, args.staging_base)
     if args.landing:
-        files, lines = csv_folder.landing_from_folder(spark, args.landing, args.folder)
+        files, lines = csv_folder.landing_from_folder(spark, args.landing, args.folder, args.work, args.limit)
     elif args.landing_tables:
         files = read_table(spark, args.landing_tables, LANDING_FILES)
         lines = read_table(spark, args.landing_tables, LANDING_LINES)

@@ -68,3 +68,35 @@ def weekly_price_means(
     if "volume" in keys:
         means = means.withColumn("volume", volume_text(F.col("volume")))
     return means.select(*keys, *[f"media_{m}" for m in MEASURES])
+
+
+def weekly_price_totals(bars: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """What weekly means are made of, per ``(year_week, Name, volume)``: ``sum_`` and ``n_`` of the values of each measure.
+
+    Unlike means, totals of two sets of bars add up (:func:`add_totals`), so new bars never need the old ones.
+    """
+    rows = since_cutoff(bars, cutoff).where(F.col("Name").isNotNull() & F.col("volume").isNotNull())
+    values = {m: nan_to_null(F.col(m)) for m in MEASURES}
+    rows = rows.select(
+        year_week(F.col("date")).alias("year_week"),
+        "Name",
+        volume_text(F.col("volume")).alias("volume"),
+        *[F.coalesce(v, F.lit(0.0)).alias(f"sum_{m}") for m, v in values.items()],
+        *[v.isNotNull().cast("bigint").alias(f"n_{m}") for m, v in values.items()],
+    )
+    return add_totals(rows)
+
+
+def add_totals(*parts: DataFrame) -> DataFrame:
+    """One row per group with the sums of all its rows in ``parts``."""
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    totals = [f"{kind}_{m}" for kind in ("sum", "n") for m in MEASURES]
+    return rows.groupBy("year_week", "Name", "volume").agg(*[F.sum(c).alias(c) for c in totals])
+
+
+def means_of(totals: DataFrame) -> DataFrame:
+    """The weekly means of :func:`weekly_price_means` from totals; a group without values of a measure has a null mean."""
+    means = [F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(f"media_{m}") for m in MEASURES]
+    return totals.select("year_week", "Name", "volume", *means)

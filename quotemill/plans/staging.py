@@ -170,10 +170,12 @@ def apply_batch(
 ) -> UpsertOutcome:
     """Upsert delivery batch ``batch_id`` into staging, once: a batch already committed, or withdrawn, is skipped.
 
-    ``part`` names one part of a batch that arrives in several; each part is applied once.
+    ``part`` names one part of a batch that arrives in several; each part is applied once. Without it, a batch
+    counts as committed as soon as a part of it is.
     """
     tag = f"batch:{batch_id}{part}"
-    if staging.has_tag(tag) or batch_id in _caught_up(staging) or staging.has_tag(f"{WITHDRAWN}{batch_id}"):
+    known = staging.has_tag(tag) if part else any(f"{t}:".startswith(f"{tag}:") for t in staging.tags())
+    if known or batch_id in _caught_up(staging) or staging.has_tag(f"{WITHDRAWN}{batch_id}"):
         return UpsertOutcome(tag, applied=False, skipped=True)
     return upsert_bars(staging, batch_bars(price_bars, batch_id), run_ts, tag, changes_folder)
 
@@ -222,6 +224,11 @@ def apply_batches_in_order(
     return outcomes
 
 
+def refuse_batch(staging: MonthTable, batch_id: int) -> None:
+    """Record that a delivery batch not yet applied is not to be, so that the runs or streams that fail at it can go on."""
+    staging.commit_tag(f"{WITHDRAWN}{batch_id}")
+
+
 def withdraw_batch(staging: MonthTable, price_bars: DataFrame, batch_id: int) -> list[UpsertOutcome]:
     """Leave staging as if delivery batch ``batch_id`` had never arrived.
 

@@ -48,3 +48,10 @@ FACT = T.StructType(
 )
 
 FACT_MEANS = T.StructType([f for f in FACT.fields if f.name != "created_at"])
+
+TOTALS = T.StructType(
+    FACT.fields[:3]
+    + [T.StructField(f"sum_{c.removeprefix('media_')}", T.DoubleType()) for c in MEAN_COLUMNS]
+    + [T.StructField(f"n_{c.removeprefix('media_')}", T.LongType()) for c in MEAN_COLUMNS]
+)
+"""Sums and counts that weekly means are made of."""

@@ -58,18 +58,17 @@ def strip_carriage_return(text: Column) -> Column:
     return F.regexp_replace(text, "\r\\z", "")
 
 
+def is_price_file(name: Column, size: Column, pattern: str = PRICE_FILE_PATTERN) -> Column:
+    """Whether the price load selects a file of this name and size."""
+    return name.rlike(pattern) & ~name.startswith("_") & ~name.startswith(".") & (size > 0)
+
+
 def listing(files: DataFrame, folder: str = DEFAULT_FOLDER, pattern: str = PRICE_FILE_PATTERN) -> DataFrame:
     """Entries of ``folder`` (not recursive) with a ``selected`` flag for the price load.
 
     Columns: file_id, file_name, size_bytes, modified_at, selected.
     """
-    name = F.col("file_name")
-    chosen = (
-        name.rlike(pattern)
-        & ~name.startswith("_")
-        & ~name.startswith(".")
-        & (F.col("size_bytes") > 0)
-    )
+    chosen = is_price_file(F.col("file_name"), F.col("size_bytes"), pattern)
     return files.where(F.col("folder") == F.lit(folder)).select(
         "file_id", "file_name", "size_bytes", "modified_at", F.coalesce(chosen, F.lit(False)).alias("selected")
     )
