@@ -41,30 +41,41 @@ def since_cutoff(bars: DataFrame, cutoff: str | dt.date = DEFAULT_CUTOFF, column
 
 
 def group_means(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES, prefix: str = "media_"
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str] = MEASURES,
+    prefix: str = "media_",
+    first: Sequence[str] = (),
 ) -> DataFrame:
     """Mean of each measure per group; rows with a null key are dropped, NaN counts as null.
 
-    A group whose values are all null gets a null mean. Repeated rows count each time.
+    A group whose values are all null gets a null mean. Repeated rows count each time. Columns in ``first`` take their
+    smallest value of the group.
     """
     keyed = rows
     for key in keys:
         keyed = keyed.where(F.col(key).isNotNull())
-    return keyed.groupBy(*keys).agg(*[F.avg(nan_to_null(F.col(m))).alias(prefix + m) for m in measures])
+    return keyed.groupBy(*keys).agg(*[F.avg(nan_to_null(F.col(m))).alias(prefix + m) for m in measures], *[F.min(c).alias(c) for c in first])
 
 
 def weekly_price_means(
     bars: DataFrame,
     cutoff: str | dt.date = DEFAULT_CUTOFF,
     keys: Sequence[str] = ("year_week", "Name", "volume"),
+    collation: str | None = None,
 ) -> DataFrame:
     """Weekly mean prices per ``keys`` over bars dated on or after ``cutoff``.
 
     ``year_week`` is derived from ``date``; ``volume``, when a key, is written as integer text after
-    grouping. Name compares exactly, so case and trailing spaces make different groups.
+    grouping. Name compares exactly, so case and trailing spaces make different groups. Under a ``collation`` Names
+    that it holds equal are one group, which has the first of their spellings in binary order.
     """
     labelled = since_cutoff(bars, cutoff).withColumn("year_week", year_week(F.col("date")))
-    means = group_means(labelled, list(keys))
+    if collation is None:
+        means = group_means(labelled, list(keys))
+    else:
+        means = group_means(labelled.withColumns({"Name": F.collate("Name", collation), "spelling": F.col("Name")}), list(keys), first=("spelling",))
+        means = means.withColumn("Name", F.col("spelling"))
     if "volume" in keys:
         means = means.withColumn("volume", volume_text(F.col("volume")))
     return means.select(*keys, *[f"media_{m}" for m in MEASURES])

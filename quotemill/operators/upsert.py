@@ -12,6 +12,9 @@ Semantics, for match key ``keys`` and update columns ``update_cols``:
 * A key that matches a target row and occurs more than once in the source is ambiguous and must fail
   the job before anything is written: :func:`repeated_matching_keys` finds such keys.
 
+Text keys compare exactly unless a ``collation`` is given, such as :data:`ANY_CASE`; then Spark's rules for that
+collation decide which keys are equal, and rows keep their own spelling.
+
 Plan shape: rows with a null key part bypass the joins (hash partitioning would send them all to
 one task, and they can never match). The rest takes two left joins on the keys, so that adaptive
 execution can split a partition made large by one hot key on either side (it cannot split a full
@@ -30,6 +33,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.values import nan_to_null
 
 _S = "__source_row"
+_K = "__key_"
+
+ANY_CASE = "UTF8_LCASE_RTRIM"
+"""Collation under which text is equal whatever its case and trailing spaces, as in most relational databases."""
 
 
 class RepeatedMatchingKeys(RuntimeError):
@@ -43,39 +50,51 @@ def _all_keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _under(rows: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the columns that decide a match, and their names: the keys themselves without a collation."""
+    if collation is None:
+        return rows, list(keys)
+    types = dict(rows.dtypes)
+    decisive = {f"{_K}{k}": F.collate(F.col(k), collation) if types[k].startswith("string") else F.col(k) for k in keys}
+    return rows.withColumns(decisive), list(decisive)
+
+
+def repeated_keys(source: DataFrame, keys: Sequence[str], collation: str | None = None) -> DataFrame:
     """Keys (all parts non-null) that occur two or more times in ``source``, with ``n_rows``.
 
-    Partial aggregation before the shuffle keeps a hot key to one row per partition.
+    Partial aggregation before the shuffle keeps a hot key to one row per partition. Under a collation the key columns have
+    other names, and one spelling stands for all.
     """
-    keys = list(keys)
+    source, on = _under(source, keys, collation)
     return (
         source.where(_all_keys_present(keys))
-        .groupBy(*keys)
+        .groupBy(*on)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
 
 
-def repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], collation: str | None = None) -> DataFrame:
     """Keys that occur two or more times in ``source`` and also in ``target`` (``keys`` + ``n_rows``).
 
     Only the repeated source keys are semi-joined to the key columns of the target.
     """
-    keys = list(keys)
-    return repeated_keys(source, keys).join(target.select(*keys), on=keys, how="left_semi")
+    target, on = _under(target, keys, collation)
+    return repeated_keys(source, keys, collation).join(target.select(*on), on=on, how="left_semi")
 
 
-def check_no_repeated_matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+def check_no_repeated_matching_keys(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], collation: str | None = None
+) -> None:
     """Raise :class:`RepeatedMatchingKeys` when the upsert of ``source`` into ``target`` is ambiguous.
 
     The source alone is checked first; the target is scanned only when the source repeats a key.
     """
-    if not repeated_keys(source, keys).limit(1).collect():
+    if not repeated_keys(source, keys, collation).limit(1).collect():
         return
-    found = repeated_matching_keys(target, source, keys).limit(5).collect()
+    found = repeated_matching_keys(target, source, keys, collation).drop("n_rows").limit(5).collect()
     if found:
-        sample = ", ".join(str(tuple(r[k] for k in keys)) for r in found)
+        sample = ", ".join(str(tuple(r)) for r in found)
         raise RepeatedMatchingKeys(f"keys repeated in the source match the target: {sample}")
 
 
@@ -87,6 +106,7 @@ def upsert(
     run_ts: dt.datetime | Column | None,
     stamp_col: str = "created_at",
     stamp_inserts: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """The table that results from upserting ``source`` into ``target`` (columns of ``target``).
 
@@ -106,12 +126,14 @@ def upsert(
     src_cols = [c for c in source.columns if c in columns and c != stamp_col]
 
     keyed = _all_keys_present(keys)
-    target_keyed = target.where(keyed)
-    source_keyed = source.where(keyed).select(*src_cols)
-    matching = source_keyed.select(*keys, *[F.col(c).alias(f"{_S}{c}") for c in update_cols], F.lit(True).alias(_S))
-    new_rows = source_keyed.join(target_keyed.select(*keys), keys, "left_anti")
+    target_unkeyed = target.where(~keyed)
+    source_unkeyed = source.where(~keyed)
+    target_keyed, on = _under(target.where(keyed), keys, collation)
+    source_keyed, _ = _under(source.where(keyed).select(*src_cols), keys, collation)
+    matching = source_keyed.select(*on, *[F.col(c).alias(f"{_S}{c}") for c in update_cols], F.lit(True).alias(_S))
+    new_rows = source_keyed.join(target_keyed.select(*on), on, "left_anti")
 
-    joined = target_keyed.join(matching, keys, "left")
+    joined = target_keyed.join(matching, on, "left")
     hit = F.col(_S).isNotNull()
 
     def merged(c: str) -> Column:
@@ -124,8 +146,7 @@ def upsert(
     updated = joined.select(*[merged(c) for c in columns])
     insert_stamp = stamp if stamp_inserts else None
     inserted = _conform(new_rows, target, stamp_col, insert_stamp)
-    target_unkeyed = target.where(~keyed)
-    source_unkeyed = _conform(source.where(~keyed), target, stamp_col, insert_stamp)
+    source_unkeyed = _conform(source_unkeyed, target, stamp_col, insert_stamp)
     return updated.unionByName(target_unkeyed).unionByName(inserted).unionByName(source_unkeyed)
 
 

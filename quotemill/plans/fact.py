@@ -60,11 +60,13 @@ def upsert_means(
     months: Iterable[str],
     run_ts: dt.datetime | None,
     tag: str | None = None,
+    collation: str | None = None,
 ) -> None:
     """Upsert weekly means into the fact table on ``(year_week, volume, Name)``, rewriting ``months``.
 
     Means are unique per key by construction, so the upsert can never be ambiguous; equal fact rows
-    that match one group are all updated, and ``'123.0'`` never matches ``'123'``.
+    that match one group are all updated, and ``'123.0'`` never matches ``'123'``. Under a ``collation`` updated rows
+    keep their spelling of label and Name and take the group's volume text.
     """
     months = list(months)
     if not months:
@@ -72,7 +74,8 @@ def upsert_means(
             fact.commit_tag(tag)
         return
     target = fact.read(months)
-    merged = upsert(target, means, FACT_KEYS, MEAN_COLUMNS, run_ts)
+    updated = MEAN_COLUMNS if collation is None else ("volume", *MEAN_COLUMNS)
+    merged = upsert(target, means, FACT_KEYS, updated, run_ts, collation=collation)
     fact.commit_months(merged, months, tag)
 
 
@@ -83,6 +86,7 @@ def refresh_fact_from(
     run_ts: dt.datetime | None = None,
     months: Iterable[str] | None = None,
     tag: str | None = None,
+    collation: str | None = None,
 ) -> None:
     """Recompute weekly means from ``staged`` (on or after ``cutoff``) and upsert them into ``fact``.
 
@@ -98,8 +102,8 @@ def refresh_fact_from(
     rows = staged
     if months is not None:
         rows = rows.where(month_text(F.col("date")).isin(grouped))
-    means = weekly_price_means(rows, cutoff)
-    upsert_means(fact, means, grouped, run_ts, tag)
+    means = weekly_price_means(rows, cutoff, collation=collation)
+    upsert_means(fact, means, grouped, run_ts, tag, collation)
 
 
 def refresh_fact_table(
@@ -109,10 +113,11 @@ def refresh_fact_table(
     run_ts: dt.datetime | None = None,
     months: Iterable[str] | None = None,
     tag: str | None = None,
+    collation: str | None = None,
 ) -> None:
     """:func:`refresh_fact_from` over a staging table, reading only its months since the cutoff."""
     staged = staging.read(months=months, min_month=_cutoff_month(cutoff))
-    refresh_fact_from(staged, fact, cutoff, run_ts, months, tag)
+    refresh_fact_from(staged, fact, cutoff, run_ts, months, tag, collation)
 
 
 def refresh_changed_groups(
@@ -231,6 +236,7 @@ def load_and_refresh_run(
     folder: str = landing.DEFAULT_FOLDER,
     run_id: str | None = None,
     limit: int | None = None,
+    collation: str | None = None,
 ) -> None:
     """Load the landing folder into staging, then refresh the fact table from the whole staging table.
 
@@ -238,10 +244,11 @@ def load_and_refresh_run(
     parameters). A restart with the same ones finds the load's tag and does not load the files again;
     without ``run_id`` and ``run_ts`` each call is a new run. The
     fact write is one commit, so a stop during it leaves no partly written fact table. A failed load
-    raises before anything is written, and the refresh does not run.
+    raises before anything is written, and the refresh does not run. ``collation`` says which text keys are equal, in
+    both steps; by default only identical ones are.
     """
     run_id = run_id or _run_id("run", run_ts, folder, cutoff, limit)
     staging_jobs.load_price_files(
-        spark, files, lines, staging, work_folder, run_ts, folder, limit, tag=f"{run_id}:load"
+        spark, files, lines, staging, work_folder, run_ts, folder, limit, tag=f"{run_id}:load", collation=collation
     )
-    refresh_fact_table(staging, fact, cutoff, run_ts, tag=f"{run_id}:refresh")
+    refresh_fact_table(staging, fact, cutoff, run_ts, tag=f"{run_id}:refresh", collation=collation)

@@ -55,6 +55,7 @@ def upsert_bars(
     run_ts: dt.datetime | None,
     tag: str | None = None,
     changes_folder: str | None = None,
+    collation: str | None = None,
 ) -> UpsertOutcome:
     """Upsert typed bars into staging on ``(date, volume, Name)`` in one all-or-nothing commit.
 
@@ -70,8 +71,8 @@ def upsert_bars(
             staging.commit_tag(tag)
         return UpsertOutcome(tag, applied=True)
     target = staging.read(months)
-    check_no_repeated_matching_keys(target, bars, STAGING_KEYS)
-    merged = upsert(target, bars, STAGING_KEYS, PRICE_COLUMNS, run_ts)
+    check_no_repeated_matching_keys(target, bars, STAGING_KEYS, collation)
+    merged = upsert(target, bars, STAGING_KEYS, PRICE_COLUMNS, run_ts, collation=collation)
     notes = None
     if changes_folder is not None:
         notes = {CHANGES: f"{changes_folder}/{uuid.uuid4().hex[:12]}"}
@@ -131,6 +132,7 @@ def load_price_files(
     folder: str = landing.DEFAULT_FOLDER,
     limit: int | None = None,
     tag: str | None = None,
+    collation: str | None = None,
 ) -> UpsertOutcome:
     """Load the selected price files of a landing folder into staging.
 
@@ -149,7 +151,7 @@ def load_price_files(
     rejected = landing.rejected_lines(parsed).withColumn("loaded_at", F.lit(run_ts).cast("timestamp_ntz"))
     rejected.write.mode("append").parquet(f"{work_folder}/quarantine")
     bars = landing.parsed_bars(parsed)
-    return upsert_bars(staging, bars, run_ts, tag)
+    return upsert_bars(staging, bars, run_ts, tag, collation=collation)
 
 
 # ---- delivery batches ------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import aggregate
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff
-from quotemill.operators.upsert import RepeatedMatchingKeys
+from quotemill.operators.upsert import ANY_CASE, RepeatedMatchingKeys
 from quotemill.plans import fact as fact_jobs
 from quotemill.plans import history_reports, landing_reports, reports
 from quotemill.plans import staging as staging_jobs
@@ -347,15 +347,18 @@ def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.read()
 
 
+def _newest_file(files: DataFrame) -> dt.datetime | None:
+    (newest,) = landing.selected_files(files).agg(F.max(F.col("modified_at").cast("timestamp_ntz"))).first()
+    return newest
+
+
 def load_prices_with_run_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads every selected landing file, stamping updated rows with the time of the newest of them."""
     run = new_run_folder(spark, "load-prices-with-run-time")
     staging = staging_in_run(spark, tables_dir, run)
     files, lines = _landing(spark, tables_dir)
-    newest = F.max(F.col("modified_at").cast("timestamp_ntz"))
-    (run_ts,) = landing.selected_files(files).agg(newest).first()
     try:
-        staging_jobs.load_price_files(spark, files, lines, staging, run, run_ts)
+        staging_jobs.load_price_files(spark, files, lines, staging, run, _newest_file(files))
     except RepeatedMatchingKeys as err:
         log.error("load not applied: %s", err)
     return staging.read()
@@ -422,6 +425,19 @@ def load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.read()
 
 
+def load_and_refresh_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the landing folder and refreshes the fact table with text keys equal whatever their case and trailing spaces,
+    stamped with the time of the newest file."""
+    run = new_run_folder(spark, "any-case")
+    files, lines = _landing(spark, tables_dir)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
+    try:
+        fact_jobs.load_and_refresh_run(spark, files, lines, staging, fact, run, _newest_file(files), collation=ANY_CASE)
+    except RepeatedMatchingKeys as err:
+        log.error("load failed, fact table not refreshed: %s", err)
+    return fact.read()
+
+
 def initial_load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First run: builds staging and the fact table from the landing folder alone."""
     run = new_run_folder(spark, "initial-load")
