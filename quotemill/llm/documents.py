@@ -15,6 +15,7 @@ from quotemill.session import new_run_folder
 
 #: Bytes of text handed to a text function at once; a longer text comes alone.
 BATCH_BYTES = 32 << 20
+SLOTS = 1 << 18
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -35,6 +36,23 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(F.xxhash64(doc_id, text).alias("a"), F.hash(text, doc_id).alias("b"))
 
 
+def touched_rows(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be among those in the one column of ``keys``, and all others, told apart without moving a row.
+
+    One bit of a table of ``SLOTS`` longs stands for many keys. That table is all that is broadcast, however many keys there
+    are; the more there are, the more other rows come with those that they touch.
+    """
+    place = lambda k: F.xxhash64(k)
+    slot = lambda k: F.pmod(place(k), F.lit(SLOTS))
+    bit = lambda k: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(place(k), 40), F.lit(64)).cast("int"))
+    (name,) = keys.columns
+    bits = stored(keys.groupBy(slot(F.col(name)).alias("slot")).agg(F.bit_or(bit(F.col(name))).alias("bits")), "touched-slots")
+    marked = rows.join(F.broadcast(bits), slot(rows[key]) == bits["slot"], "left")
+    touched = F.coalesce(bits["bits"].bitwiseAND(bit(rows[key])) != 0, F.lit(False))
+    columns = [rows[c] for c in rows.columns]
+    return marked.where(touched).select(*columns), marked.where(~touched).select(*columns)
+
+
 def map_texts(
     docs: DataFrame,
     text: str,

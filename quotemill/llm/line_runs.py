@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import document_key, map_texts, read_documents, stored
+from quotemill.llm.documents import document_key, map_texts, read_documents, stored, touched_rows
 
 MIN_LINES = 3
 #: Runs of fewer lines count if they have more words than this.
@@ -87,20 +87,22 @@ def without_repeated_runs(docs: DataFrame, text: str = "text", min_lines: int =
     """``docs`` as the struct ``document``, with the text left after the deletion as ``left``, and ``n_deleted`` lines.
 
     Texts without a repeated run stay as they are; null stays null. Rows that agree in id and text are one document
-    and are treated alike. The table of deletions is broadcast only if its stored size allows it.
+    and are treated alike. Only texts that lose lines, and few others, are shuffled to meet their deletions.
     """
     key = document_key(docs["doc_id"], docs[text])
     runs = repeated_runs(docs.select("doc_id", key.alias("key"), docs[text].alias("text")), "text", min_lines)
     runs = stored(runs.select(F.col("key").alias("run_key"), "deleted"), "repeated-lines")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[text].alias("body"), key.alias("key"))
-    rows = rows.join(runs, rows["key"] == runs["run_key"], "left").withColumn("lines", F.when(F.col("deleted").isNotNull(), F.split("body", "\n")))
+    changing, others = touched_rows(rows, "key", runs.select("run_key"))
+    rows = changing.join(runs, changing["key"] == runs["run_key"], "left").withColumn("lines", F.when(F.col("deleted").isNotNull(), F.split("body", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("deleted"))
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    return rows.select(
+    changed = rows.select(
         "document",
         F.when(F.col("deleted").isNull(), F.col("body")).otherwise(left).alias("left"),
         F.coalesce(F.size("deleted"), F.lit(0)).cast("long").alias("n_deleted"),
     )
+    return changed.union(others.select("document", "body", F.lit(0).cast("long")))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components
-from quotemill.llm.documents import document_key, map_texts, read_documents, stored
+from quotemill.llm.documents import document_key, map_texts, read_documents, stored, touched_rows
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -162,14 +162,15 @@ def one_of_each(docs: DataFrame, text: str = "text", radius: int = MAX_BITS, shi
 
     Exact repeats of that row go too.
     """
-    found = near_duplicates(docs, text, radius, shingle)
-    kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"))
-    repeats = found.groupBy("key").count()
-    kept = stored(kept.select("first.key").join(repeats, "key").select(F.col("key").alias("kept_key"), F.col("count").alias("repeats")), "kept-documents")
-    keyed = docs.join(kept, document_key(docs["doc_id"], docs[text]) == kept["kept_key"])
-    columns = [docs[c] for c in docs.columns]
-    once = keyed.where("repeats = 1").select(*columns)
-    return once.unionByName(keyed.where("repeats > 1").dropDuplicates(["kept_key"]).select(*columns))
+    found = stored(near_duplicates(docs, text, radius, shingle).select("doc_id", "key", "component"), "near-duplicates")
+    firsts = found.groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n"))
+    # Most documents are alone in their group. The others are few, and only they are shuffled.
+    grouped = stored(firsts.where("n > 1").select("component", F.col("first.key").alias("first_key")), "document-groups")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), document_key(docs["doc_id"], docs[text]).alias("key"))
+    touched, others = touched_rows(rows, "key", found.join(grouped, "component").select("key"))
+    others = others.select("row.*")
+    gone = found.join(grouped, "component").where("key <> first_key").select("key").distinct()
+    return others.unionByName(touched.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

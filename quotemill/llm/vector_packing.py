@@ -7,9 +7,13 @@ capacity and whose weighted residual after placing is smallest, or best aligned
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +105,30 @@ def pack(pieces: DataFrame, rule: str = "norm", **capacities) -> DataFrame:
     return dealt.groupBy("packing_group").applyInArrow(place, schema)
 
 
+def pack_in_place(pieces: DataFrame, rule: str = "norm", **capacities) -> DataFrame:
+    """Like ``pack``, but each task packs the pieces that it reads, in groups of ``GROUP_PIECES`` or a few more, so that no token moves.
+
+    Each task leaves a last group that may be small. ``pieces`` should be a stored table, which is read in even parts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first = [], TaskContext.get().partitionId() << 40
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+            if held and (batch is None or sum(b.num_rows for b in held) >= GROUP_PIECES):
+                lengths = np.concatenate([b["length"].to_numpy() for b in held])
+                sequence, offset = best_fit(lengths, rule=rule, **capacities)
+                for b in held:
+                    own, sequence = sequence[: b.num_rows], sequence[b.num_rows :]
+                    at, offset = offset[: b.num_rows], offset[b.num_rows :]
+                    yield pa.RecordBatch.from_arrays([*b.columns, pa.array(first + own), pa.array(at)], [*b.schema.names, "sequence_id", "offset"])
+                held, first = [], first + len(lengths)
+
+    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    return pieces.mapInArrow(run, schema)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents of the folder into sequences of at most 2048 tokens: the place of every piece."""
     encoded = encoded_documents(read_documents(spark, tables_dir), END_ID, keep=["doc_id"])
