@@ -14,7 +14,7 @@ from quotemill.llm.host_quality import SPACES, judge_documents
 from quotemill.llm.line_runs import without_repeated_runs
 from quotemill.llm.simhash_tiles import one_of_each
 from quotemill.llm.tokens import encoded_documents
-from quotemill.llm.vector_packing import END_ID, pack, pieces_of
+from quotemill.llm.vector_packing import END_ID, pack_in_place, pieces_of
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in a training sequence."""
     pieces = pieces_of(encoded_documents(docs, END_ID, keep=["doc_id"]))
-    return pack(stored(pieces.select("document.doc_id", "piece", "start", "length", "ids"), "token-pieces"))
+    return pack_in_place(stored(pieces.select("document.doc_id", "piece", "start", "length", "ids"), "token-pieces"))
 
 
 STAGES = [
