@@ -61,8 +61,10 @@ def repeated_runs(keyed: DataFrame, text: str, min_lines: int = MIN_LINES) -> Da
 
     found = map_texts(keyed, text, ["doc_id", "key"], PRINTS, compute)
     prints = stored(found.select("document.*", F.inline("prints")), "line-prints")
-    often = prints.groupBy("print").count().where("count > 1").select("print")
-    runs = prints.join(often, "print").withColumn("n_lines", F.least(F.size("around"), F.lit(min_lines)))
+    often = stored(prints.groupBy("print").count().where("count > 1").select("print"), "repeated-prints")
+    # Most prints occur once; they need not move to find that out again.
+    maybe, _ = touched_rows(prints, "print", often)
+    runs = maybe.join(often, "print").withColumn("n_lines", F.least(F.size("around"), F.lit(min_lines)))
     runs = runs.select(
         "doc_id", "key", "around", "lines", "begin", "n_lines",
         F.explode(F.sequence(F.lit(1), F.size("around") - F.col("n_lines") + 1)).alias("shift"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components
-from quotemill.llm.documents import document_key, map_texts, read_documents, stored, touched_rows
+from quotemill.llm.documents import document_key, give_back_memory, map_texts, read_documents, stored, touched_rows
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -135,8 +135,10 @@ def near_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             if whole and len(key) >= BLOCK:
                 yield links(rows.slice(0, whole))
                 held = rows.slice(whole).to_batches()
+                give_back_memory()
         if held:
             yield links(pa.Table.from_batches(held))
+            give_back_memory()
 
     return dealt.mapInArrow(run, "a long, b long")
 

@@ -97,7 +97,12 @@ def text_encoder(file: str | None = None) -> TextEncoder:
 
 
 def encoded_documents(
-    docs: DataFrame, end_id: int, text: str = "text", keep: list[str] | None = None, tokenizer_file: str | None = None
+    docs: DataFrame,
+    end_id: int,
+    text: str = "text",
+    keep: list[str] | None = None,
+    tokenizer_file: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Per row: the struct ``document`` (columns in ``keep``, all by default) and ``ids`` (binary, little-endian
     32-bit) of its whole text with ``end_id`` after it. A null or empty text has the end id only."""
@@ -106,7 +111,7 @@ def encoded_documents(
     def compute(texts: pa.BinaryArray) -> list[pa.Array]:
         return [pa.array([ids + end for ids in text_encoder(tokenizer_file).encode(texts.cast(pa.string()))], pa.binary())]
 
-    return map_texts(docs, text, keep or docs.columns, "ids binary", compute, BATCH_BYTES)
+    return map_texts(docs, text, keep or docs.columns, "ids binary", compute, batch_bytes)
 
 
 def n_ids(ids: str = "ids") -> Column:
