@@ -16,6 +16,9 @@ from quotemill.llm.simhash_tiles import one_of_each
 from quotemill.llm.tokens import encoded_documents
 from quotemill.llm.vector_packing import END_ID, pack_in_place, pieces_of
 
+#: Text encoded at once: little, because the workers of earlier stages still hold some memory.
+TEXT_BATCH_BYTES = 2 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, or come from a host that mostly fails them."""
@@ -42,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in a training sequence."""
-    pieces = pieces_of(encoded_documents(docs, END_ID, keep=["doc_id"]))
+    pieces = pieces_of(encoded_documents(docs, END_ID, keep=["doc_id"], batch_bytes=TEXT_BATCH_BYTES))
     return pack_in_place(stored(pieces.select("document.doc_id", "piece", "start", "length", "ids"), "token-pieces"))
 
 
