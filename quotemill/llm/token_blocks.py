@@ -29,6 +29,36 @@ END_ID = 2
 SEGMENTS = "shard int, segment int, start long, doc_ids array<long>, n_tokens array<long>, blocks binary"
 
 
+def _to_words(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bits of each value, block by block, as bytes of full 64-bit words.
+
+    Eight streams of 64 values fill ``width`` words each, so every step works on whole words of all blocks.
+    """
+    mask = np.uint64((1 << width) - 1)
+    lanes = np.ascontiguousarray(values.reshape(-1, 64, 8).transpose(1, 2, 0)).astype(np.uint64) & mask
+    words = np.zeros((width, *lanes.shape[1:]), "<u8")
+    for k, lane in enumerate(lanes):
+        at, shift = divmod(k * width, 64)
+        words[at] |= lane << np.uint64(shift)
+        if shift + width > 64:
+            words[at + 1] |= lane >> np.uint64(64 - shift)
+    return np.ascontiguousarray(words.transpose(2, 0, 1)).view(np.uint8).reshape(len(values), -1)
+
+
+def _from_words(data: np.ndarray, width: int) -> np.ndarray:
+    """The values of ``_to_words``."""
+    words = np.ascontiguousarray(data.view("<u8").reshape(len(data), width, 8).transpose(1, 2, 0))
+    mask = np.uint64((1 << width) - 1)
+    lanes = np.empty((64, *words.shape[1:]), np.uint32)
+    for k in range(64):
+        at, shift = divmod(k * width, 64)
+        value = words[at] >> np.uint64(shift)
+        if shift + width > 64:
+            value |= words[at + 1] << np.uint64(64 - shift)
+        lanes[k] = value & mask
+    return lanes.transpose(2, 0, 1).reshape(len(data), BLOCK)
+
+
 def pack_ids(ids: np.ndarray) -> bytes:
     """Blocks of 32-bit ids: counts, then per block minimum, width, starts of bits and exceptions, then all data."""
     n, blocks = len(ids), -(-len(ids) // BLOCK)
@@ -48,9 +78,8 @@ def pack_ids(ids: np.ndarray) -> bytes:
     bits = np.zeros(int(bits_start[-1]), np.uint8)
     for w in np.unique(width[width > 0]):
         own = np.flatnonzero(width == w)
-        each = above[own][:, :, None] >> np.arange(w, dtype=np.uint32) & 1
         where = bits_start[own].astype(np.int64)[:, None] + np.arange(int(w) * BLOCK // 8)
-        bits[where] = np.packbits(each.astype(np.uint8).reshape(len(own), -1), axis=1)
+        bits[where] = _to_words(above[own], int(w))
     parts = [
         np.array([n, blocks], "<u8"), low.astype("<u4"), width, bits_start, odd_start,
         at[1].astype("<u2"), high[at].astype("<u4"), bits,
@@ -76,12 +105,7 @@ def unpack_ids(data: bytes) -> np.ndarray:
     ids = np.zeros((blocks, BLOCK), np.uint32)
     for w in np.unique(width[width > 0]):
         own = np.flatnonzero(width == w)
-        each = np.unpackbits(bits[bits_start[own][:, None] + np.arange(int(w) * BLOCK // 8)], axis=1)
-        each = each.reshape(len(own), BLOCK, int(w))
-        value = np.zeros((len(own), BLOCK), np.uint32)
-        for k in range(int(w)):
-            value |= each[:, :, k].astype(np.uint32) << np.uint32(k)
-        ids[own] = value
+        ids[own] = _from_words(bits[bits_start[own][:, None] + np.arange(int(w) * BLOCK // 8)], int(w))
     block = np.repeat(np.arange(blocks), np.diff(odd_start))
     ids[block, odd_at] |= odd_high << width[block].astype(np.uint32)
     return (ids + low[:, None]).reshape(-1)[:n]
