@@ -158,7 +158,8 @@ def read_token_blocks(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("ids")
     )
     before = F.coalesce(F.sum("ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    segments = segments.join(shards.select("shard", before.alias("before")), "shard").select(
+    # So it can be broadcast, and the segments stay where they are.
+    segments = segments.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard").select(
         (F.col("before") + F.col("start")).alias("start"), "doc_ids", "n_tokens", "blocks"
     )
 
