@@ -140,14 +140,60 @@ def refresh_changed_groups(
     newer = F.col("created_at") > F.lit(str(since)).cast("timestamp_ntz")
     stamped = since_cutoff(staging.read(min_month=_cutoff_month(cutoff)).where(newer), cutoff)
     changed = stamped.where(F.col("Name").isNotNull() & F.col("volume").isNotNull())
-    months = sorted(distinct_months(changed, month_text(F.col("date"))))
-    groups = changed.select(year_week(F.col("date")).alias("year_week"), "Name", "volume").distinct()
+    return _refresh_groups_of(changed, staging, fact, cutoff, run_ts, tag)
+
+
+def _refresh_groups_of(
+    bars: DataFrame, staging: MonthTable, fact: MonthTable, cutoff: str | dt.date, run_ts: dt.datetime | None, tag: str | None
+) -> list[str]:
+    """Refresh the fact groups that ``bars`` (with Name and volume, since the cutoff) belong to, from all their staged rows."""
+    months = sorted(distinct_months(bars, month_text(F.col("date"))))
+    groups = bars.select(year_week(F.col("date")).alias("year_week"), "Name", "volume").distinct()
     rows = staging.read(months).withColumn("year_week", year_week(F.col("date")))
     rows = rows.join(groups, ["year_week", "Name", "volume"], "left_semi")
     upsert_means(fact, weekly_price_means(rows, cutoff), months, run_ts, tag)
     return months
 
 
+FILES_UNTIL = "files-until:"
+"""Tag of the fact commit that ends a run over changed files, with the time of the newest of them."""
+
+
+def load_changed_files(
+    spark: SparkSession,
+    files: DataFrame,
+    lines: DataFrame,
+    staging: MonthTable,
+    fact: MonthTable,
+    work_folder: str,
+    since: dt.datetime | None = None,
+    cutoff: str | dt.date = DEFAULT_CUTOFF,
+    folder: str = landing.DEFAULT_FOLDER,
+) -> dt.datetime | None:
+    """Load the selected files modified after ``since`` into staging, then refresh the fact groups that their bars belong to.
+
+    Updated rows of both tables are stamped with the time of the newest loaded file, which is returned. The fact commit
+    records it, after both writes, and the next run starts there unless it is given another ``since``; the first run loads
+    all files. A run that stopped between the writes goes on with the refresh. Without a newer file nothing changes
+    and the result is None. A failed load raises and changes neither table.
+    """
+    if since is None:
+        done = [dt.datetime.fromisoformat(t.removeprefix(FILES_UNTIL)) for t in fact.tags() if t.startswith(FILES_UNTIL)]
+        since = max(done, default=None)
+    modified = F.col("modified_at").cast("timestamp_ntz")
+    if since is not None:
+        files = files.where(modified > F.lit(str(since)).cast("timestamp_ntz"))
+    (newest,) = landing.selected_files(files, folder).agg(F.max(modified)).first()
+    finished = f"{FILES_UNTIL}{newest}"
+    if newest is None or fact.has_tag(finished):
+        return None
+    staging_jobs.load_price_files(spark, files, lines, staging, work_folder, newest, folder, tag=f"files:{since}:{newest}")
+    bars = since_cutoff(landing.parsed_bars(staging_jobs.parse_landing(files, lines, folder)), cutoff)
+    bars = bars.where(F.col("Name").isNotNull() & F.col("volume").isNotNull())
+    _refresh_groups_of(bars, staging, fact, cutoff, newest, finished)
+    return newest
+
+
 def run_deliveries(
     staging: MonthTable,
     fact: MonthTable,

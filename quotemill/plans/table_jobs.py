@@ -53,6 +53,9 @@ SAMPLE_FILES = 5
 DEFAULT_SINCE = dt.datetime(2018, 12, 1)
 """Time of the run before, for refreshes of what changed since."""
 
+LAST_FILE_LOAD = dt.datetime(2019, 4, 2)
+"""Time of the newest file of the run before, for loads of changed files."""
+
 WITHDRAWN_BATCH = 7
 
 
@@ -425,6 +428,18 @@ def load_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.read()
 
 
+def load_changed_files_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the files changed since the last run, refreshes the fact groups they touch, and returns the fact table."""
+    run = new_run_folder(spark, "changed-files")
+    files, lines = _landing(spark, tables_dir)
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
+    try:
+        fact_jobs.load_changed_files(spark, files, lines, staging, fact, run, LAST_FILE_LOAD)
+    except RepeatedMatchingKeys as err:
+        log.error("load failed, fact table not refreshed: %s", err)
+    return fact.read()
+
+
 def load_and_refresh_any_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the landing folder and refreshes the fact table with text keys equal whatever their case and trailing spaces,
     stamped with the time of the newest file."""
