@@ -23,21 +23,26 @@ BACKOFF = 0.4
 START = b"\n"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text in a batch, on average.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
+#: Bits by which hashes are wider than the number of bytes in the corpus. There are fewer n-grams than bytes, so that at
+#: any size fewer than one n-gram in 65,536 has the hash of another.
+SPARE_BITS = 16
 
-QUESTIONS = "batch long, bucket long, grams binary, uses binary, leads binary"
-ANSWERS = "batch long, bucket long, uses binary, leads binary"
+QUESTIONS = "batch long, bucket long, grams binary, uses binary, ends binary"
+ANSWERS = "batch long, bucket long, uses binary, ends binary"
 SCORES = "n_words long, n_backoff long, log_sum double"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then the second ones and so on: equal high bytes compress to almost nothing."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers, compressed: the first bytes of all, then the second ones and so on, as high bytes are mostly equal."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    """The numbers of :func:`packed`."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    """The numbers of :func:`packed`, without a sign."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 @dataclass
@@ -45,7 +50,7 @@ class Grams:
     """The n-grams of a batch of texts, up to ``order`` words.
 
     ``place[k]`` gives for each position, start marks included, where its n-gram of k + 1 words is in ``grams``. ``uses`` counts
-    how often an n-gram ends in a word, ``leads`` how often a word follows it.
+    how often an n-gram ends in a word, ``ends`` how much less often a word follows it.
     """
 
     text: np.ndarray
@@ -53,11 +58,11 @@ class Grams:
     place: list[np.ndarray]
     grams: np.ndarray
     uses: np.ndarray
-    leads: np.ndarray
+    ends: np.ndarray
 
 
-def grams_of(texts: list[bytes], order: int) -> Grams:
-    """All n-grams of the texts, lower case; the first words of a text follow ``order - 1`` start marks."""
+def grams_of(texts: list[bytes], order: int, width: int = 64) -> Grams:
+    """All n-grams of the texts, lower case, as hashes of ``width`` bits; the first words of a text follow ``order - 1`` start marks."""
     from xxhash import xxh64_intdigest
 
     hashes, rows = {}, []
@@ -75,7 +80,7 @@ def grams_of(texts: list[bytes], order: int) -> Grams:
     for k in range(1, order + 1):
         # Only words end an n-gram; a start mark matters as the last word before the first one.
         kept.append(np.flatnonzero(is_word | leads if k < order else is_word))
-        found.append(gram[kept[-1]])
+        found.append(gram[kept[-1]] >> np.uint64(64 - width))
         before = np.concatenate([marks[:1], gram])[: len(gram)]
         gram = (before ^ (before >> np.uint64(29))) * FACTOR + word
     grams, where = np.unique(np.concatenate(found), return_inverse=True)
@@ -83,7 +88,7 @@ def grams_of(texts: list[bytes], order: int) -> Grams:
     place = [np.zeros(len(word), np.int64) for _ in kept]
     for to, chosen, part in zip(place, kept, np.split(where, np.cumsum([len(c) for c in kept])[:-1])):
         to[chosen] = part
-    return Grams(text, is_word, place, grams, count(is_word), count(leads))
+    return Grams(text, is_word, place, grams, count(is_word), count(is_word) - count(leads))
 
 
 def own_counts(place: np.ndarray, text: np.ndarray, uses: np.ndarray) -> np.ndarray:
@@ -94,7 +99,7 @@ def own_counts(place: np.ndarray, text: np.ndarray, uses: np.ndarray) -> np.ndar
     return own
 
 
-def score_batch(found: Grams, uses: np.ndarray, leads: np.ndarray, n_texts: int) -> list[np.ndarray]:
+def score_batch(found: Grams, uses: np.ndarray, ends: np.ndarray, n_texts: int) -> list[np.ndarray]:
     """For each text its words, those scored by themselves, and the sum of all logarithms, without the size of the corpus."""
     at = np.flatnonzero(found.is_word)
     text, order = found.text[at], len(found.place)
@@ -104,7 +109,8 @@ def score_batch(found: Grams, uses: np.ndarray, leads: np.ndarray, n_texts: int)
     for k in range(1, order):
         count = others(k)
         known = np.flatnonzero(count > 0)
-        logs[known] = np.log(count[known]) - np.log(leads[found.place[k - 1][at[known] - 1]])
+        before = found.place[k - 1][at[known] - 1]
+        logs[known] = np.log(count[known]) - np.log(uses[before] - ends[before])
         length[known] = k + 1
     logs += (order - length) * np.log(BACKOFF)
     return [np.bincount(text, minlength=n_texts), np.bincount(text[length == 1], minlength=n_texts), np.bincount(text, logs, n_texts)]
@@ -125,7 +131,7 @@ def score_documents(docs: DataFrame, text: str = "text", order: int = 2) -> Data
     maybe_repeated, single = touched_rows(rows, "key", repeated)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_batches = size // BATCH_BYTES + 1
-    bits = int(n_batches - 1).bit_length()
+    bits, width = int(n_batches - 1).bit_length(), min(64, int(size).bit_length() + SPARE_BITS)
     batches = maybe_repeated.distinct().unionByName(single).select(F.pmod("key", F.lit(n_batches)).alias("batch"), "doc_id", "text")
 
     def texts_of(table: pa.Table) -> list[bytes]:
@@ -133,13 +139,13 @@ def score_documents(docs: DataFrame, text: str = "text", order: int = 2) -> Data
 
     def ask(table: pa.Table) -> pa.Table:
         """The n-grams of a batch, split by the first bits of their hashes."""
-        found = grams_of(texts_of(table), order)
-        edges = np.searchsorted(found.grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
+        found = grams_of(texts_of(table), order, width)
+        edges = np.searchsorted(found.grams, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(width - bits)) if bits else []
         split = lambda values: np.split(values, edges)
         steps = [packed(np.diff(part, prepend=np.uint64(0))) for part in split(found.grams)]
-        columns = [steps, *([packed(part) for part in split(values)] for values in (found.uses, found.leads))]
+        columns = [steps, *([packed(part) for part in split(values)] for values in (found.uses, found.ends))]
         batch = [table["batch"][0].as_py()] * len(steps)
-        asked = pa.table([batch, list(range(len(steps))), *columns], ["batch", "bucket", "grams", "uses", "leads"])
+        asked = pa.table([batch, list(range(len(steps))), *columns], ["batch", "bucket", "grams", "uses", "ends"])
         give_back_memory()
         return asked
 
@@ -149,18 +155,18 @@ def score_documents(docs: DataFrame, text: str = "text", order: int = 2) -> Data
         ends = np.cumsum([len(g) for g in grams])[:-1]
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         columns = []
-        for name in ("uses", "leads"):
+        for name in ("uses", "ends"):
             # Sums of whole numbers below 2^53 are exact.
-            total = np.bincount(where, np.concatenate([unpacked(u) for u in table[name].to_pylist()]))
+            total = np.bincount(where, np.concatenate([unpacked(u) for u in table[name].to_pylist()]).view(np.int64)).astype(np.int64)
             columns.append([packed(part) for part in np.split(total[where], ends)])
-        answered = pa.table([table["batch"], table["bucket"], *columns], ["batch", "bucket", "uses", "leads"])
+        answered = pa.table([table["batch"], table["bucket"], *columns], ["batch", "bucket", "uses", "ends"])
         give_back_memory()
         return answered
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         texts, answers = texts_of(table), answers.sort_by("bucket")
-        uses, leads = (np.concatenate([unpacked(a) for a in answers[c].to_pylist()]).astype(np.int64) for c in ("uses", "leads"))
-        scores = score_batch(grams_of(texts, order), uses, leads, len(texts))
+        uses, ends = (np.concatenate([unpacked(a) for a in answers[c].to_pylist()]).view(np.int64) for c in ("uses", "ends"))
+        scores = score_batch(grams_of(texts, order, width), uses, ends, len(texts))
         give_back_memory()
         return pa.table([table["doc_id"], *scores], ["doc_id", "n_words", "n_backoff", "log_sum"])
 
