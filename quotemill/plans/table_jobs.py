@@ -23,7 +23,7 @@ from quotemill.operators import aggregate
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff
 from quotemill.operators.upsert import ANY_CASE, RepeatedMatchingKeys
 from quotemill.plans import fact as fact_jobs
-from quotemill.plans import history_reports, landing_reports, reports
+from quotemill.plans import history_reports, landing_reports, repair, reports
 from quotemill.plans import staging as staging_jobs
 from quotemill.schemas import PRICE_COLUMNS, STAGING_KEYS
 from quotemill.session import new_run_folder
@@ -407,6 +407,16 @@ def run_deliveries_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.read()
 
 
+def repair_staging_and_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes staged rows without a full key or with a repeated one, then fact rows that no staged row stands for, and returns
+    the fact table."""
+    run = new_run_folder(spark, "repair")
+    staging, fact = staging_in_run(spark, tables_dir, run), fact_in_run(spark, tables_dir, run)
+    repair.repair_staging(staging, f"{run}/removed-staging")
+    repair.repair_fact(staging, fact, f"{run}/removed-fact", DEFAULT_CUTOFF.year, DEFAULT_RUN_TS)
+    return fact.read()
+
+
 def upsert_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts weekly means of all delivery batches into the fact table."""
     run = new_run_folder(spark, "upsert-fact")
