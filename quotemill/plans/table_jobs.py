@@ -23,7 +23,7 @@ from quotemill.operators import aggregate
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff
 from quotemill.operators.upsert import ANY_CASE, RepeatedMatchingKeys
 from quotemill.plans import fact as fact_jobs
-from quotemill.plans import history_reports, landing_reports, repair, reports
+from quotemill.plans import history_reports, landing_reports, moving_together, repair, reports
 from quotemill.plans import staging as staging_jobs
 from quotemill.schemas import PRICE_COLUMNS, STAGING_KEYS
 from quotemill.session import new_run_folder
@@ -122,6 +122,11 @@ def file_ticker_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_reports.file_ticker_mismatch(*_landing(spark, tables_dir))
 
 
+def tickers_moving_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ticker, the ten others whose weekly returns moved most closely with its own."""
+    return moving_together.tickers_moving_together(read_table(spark, tables_dir, STAGED_PRICES))
+
+
 def replayed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of the landing files that repeat another day's prices and volume under a new date."""
     return history_reports.replayed_bars(landing_reports.parse_price_lines(*_landing(spark, tables_dir)))
