@@ -40,3 +40,22 @@ def test_partners(spark, monkeypatch, block):
     assert found.keys() == {"A", "B", "C", "a"}
     assert found["A"] == [("a", 80, 1.0), ("B", 80, corr("A", "B")), with_c("A")]
     assert found["B"][:2] == [("A", 80, corr("A", "B")), ("a", 80, corr("A", "B"))] and found["B"][2] == with_c("B")
+
+
+def test_pairs_of_two_blocks_are_computed_at_once(monkeypatch):
+    """Made-up returns with gaps; a row that does not move, and one that hardly does in the weeks of another."""
+    pick = np.random.default_rng(4)
+    returns = pick.normal(0, 0.02, (30, 120))
+    returns[pick.random(returns.shape) < 0.3] = np.nan
+    returns[1], returns[2, :100], returns[3, 100:] = 0.01, 0.5, np.nan
+    returns[2, 101] = 3000.0
+    single, calls = moving_together._correlation, []
+    monkeypatch.setattr(moving_together, "_correlation", lambda x, y: calls.append(1) or single(x, y))
+    found, weeks = moving_together.correlations(returns, returns)
+    assert len(calls) < 100
+    for i, x in enumerate(returns):
+        for j, y in enumerate(returns):
+            both = ~np.isnan(x) & ~np.isnan(y)
+            assert weeks[i, j] == both.sum()
+            moves = both.sum() >= moving_together.MIN_WEEKS and min(np.ptp(x[both]), np.ptp(y[both])) > 1e-12
+            assert found[i, j] == pytest.approx(np.corrcoef(x[both], y[both])[0, 1]) if moves else np.isnan(found[i, j])
