@@ -8,6 +8,7 @@ that month: a refresh reads and rewrites exactly the months it recomputes.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Iterable
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.calendar import fact_month, label_month_range, month_text, year_week
 from quotemill.operators.aggregate import DEFAULT_CUTOFF, since_cutoff, weekly_price_means
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.upsert import RepeatedMatchingKeys, upsert
 from quotemill.plans import staging as staging_jobs
-from quotemill.schemas import FACT, FACT_KEYS, FACT_MEANS, MEAN_COLUMNS
+from quotemill.schemas import BAR_COLUMNS, FACT, FACT_KEYS, FACT_MEANS, MEAN_COLUMNS, STAGING
 from quotemill.sources import landing
-from quotemill.sources.month_table import MonthTable, distinct_months
+from quotemill.sources.month_table import ORDER, MonthTable, distinct_months
 
 log = logging.getLogger(__name__)
 
+GROUP = ("year_week", "Name", "volume")
+"""What staged rows are grouped by; ``volume`` is still a number there."""
+REFRESHED = "refreshed"
+"""Kind of the notes of refreshes stored beside the months: cutoff, run time, and the version of staging they cover."""
+
 
 def _run_id(kind: str, run_ts: dt.datetime | None, *parameters: object) -> str:
     """A restart finds a run by its time and parameters; a run without a time is always a new one."""
@@ -40,9 +47,28 @@ def fact_table(spark: SparkSession, root: str, base: str | None = None) -> Month
         lambda: fact_month(F.col("year_week")),
         base,
         lambda *run: label_month_range(F.col("year_week"), *run),
+        _with_refreshes,
     )
 
 
+def _with_refreshes(fact: MonthTable, rows: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Fact rows after the refreshes stored beside them, in one pass.
+
+    A group has the means of the last refresh that holds it. Every refresh covers all groups, though it stores the changed ones
+    only, so the last of all stamps each group that was there before it.
+    """
+    version, note = fact.last_note(REFRESHED)
+    keyed = F.col("year_week").isNotNull() & F.col("volume").isNotNull() & F.col("Name").isNotNull()
+    means = [F.max_by(c, ORDER).alias(f"new_{c}") for c in MEAN_COLUMNS]
+    groups = refreshes.groupBy(*FACT_KEYS).agg(F.min(ORDER).alias("first"), *means)
+    both = rows.where(keyed).withColumn("stored", F.lit(True)).join(groups, list(FACT_KEYS), "full_outer")
+    hit, known = F.col("first").isNotNull(), F.col("stored").isNotNull() | (F.col("first") < version)
+    stamp = F.when(known, F.lit(json.loads(note)["run_ts"]).cast("timestamp_ntz"))
+    new = {c: F.col(f"new_{c}") for c in MEAN_COLUMNS} | {"created_at": stamp}
+    merged = both.select(*[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in FACT.names])
+    return merged.unionByName(rows.where(~keyed))
+
+
 def _cutoff_month(cutoff: str | dt.date) -> str:
     day = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(cutoff)
     return f"{day.year:04d}-{day.month:02d}"
@@ -114,12 +140,87 @@ def refresh_fact_table(
     months: Iterable[str] | None = None,
     tag: str | None = None,
     collation: str | None = None,
+    beside: bool = False,
+    changed: DataFrame | None = None,
 ) -> None:
-    """:func:`refresh_fact_from` over a staging table, reading only its months since the cutoff."""
+    """:func:`refresh_fact_from` over a staging table, reading only its months since the cutoff.
+
+    ``beside`` stores the means of a refresh of all months beside these (:func:`add_refresh`, which says what ``changed`` is).
+    """
+    if beside:
+        return add_refresh(staging, fact, cutoff, run_ts, tag, changed)
     staged = staging.read(months=months, min_month=_cutoff_month(cutoff))
     refresh_fact_from(staged, fact, cutoff, run_ts, months, tag, collation)
 
 
+def add_refresh(
+    staging: MonthTable,
+    fact: MonthTable,
+    cutoff: str | dt.date = DEFAULT_CUTOFF,
+    run_ts: dt.datetime | None = None,
+    tag: str | None = None,
+    changed: DataFrame | None = None,
+) -> None:
+    """:func:`refresh_fact_table` for runs that come often: the means are stored beside the months, and none is rewritten.
+
+    ``changed`` holds all staged rows of the groups that differ from the last refresh, which must have been one of these
+    (:func:`_follows_refresh`). Only their means are then computed and written.
+    """
+    if changed is None:
+        fact.merge_upserts()
+        changed = staging.read(min_month=_cutoff_month(cutoff))
+    if run_ts is None:
+        (run_ts,) = staging.spark.range(1).select(F.localtimestamp()).first()
+    means = weekly_price_means(changed, cutoff).withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz"))
+    folder = fact.write_upserts(means)
+    months = distinct_months(fact.read_upserts(folder), fact_month(F.col("year_week")))
+    covered = max((version for version, _ in staging.versions()), default=0)
+    note = {REFRESHED: json.dumps({"cutoff": str(cutoff), "run_ts": str(run_ts), "staging": covered})}
+    if months:
+        fact.publish(folder, months, tag, note)
+    else:
+        fact.commit_tag(tag, note)
+
+
+def _follows_refresh(staging: MonthTable, fact: MonthTable, cutoff: str | dt.date, batch_id: int | None) -> bool:
+    """Whether delivery batch ``batch_id`` is all that has changed in both tables since a refresh stored beside the months."""
+    last = fact.last_note(REFRESHED)
+    if batch_id is None or last is None or fact.versions()[-1][0] > last[0]:
+        return False
+    note = json.loads(last[1])
+    later = {tag for version, tag in staging.versions() if version > note["staging"]}
+    return note["cutoff"] == str(cutoff) and later <= {f"batch:{batch_id}"}
+
+
+def _grouped(bars: DataFrame, cutoff: str | dt.date) -> DataFrame:
+    """The rows that belong to a fact group, with its label."""
+    rows = since_cutoff(bars, cutoff).where(F.col("Name").isNotNull() & F.col("volume").isNotNull())
+    return rows.withColumn("year_week", year_week(F.col("date")))
+
+
+def _stored_by_delivery(staging: MonthTable, price_bars: DataFrame, batches: list[int], folder: str, cutoff: str | dt.date) -> DataFrame:
+    """For each of the delivery ``batches`` the rows stored in staging's months whose group it has bars of.
+
+    One pass over staging finds them for all deliveries; they are written to ``folder``.
+    """
+    groups = _grouped(price_bars.where(F.col("batch_id").isin(batches)), cutoff).select("batch_id", *GROUP).distinct()
+    stored = _grouped(staging.parts(min_month=_cutoff_month(cutoff))[0].select(*BAR_COLUMNS), cutoff)
+    rows = stored.join(groups, list(GROUP)).select("batch_id", *BAR_COLUMNS)
+    rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(folder)
+    return staging.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _changed_by_delivery(staging: MonthTable, stored: DataFrame, price_bars: DataFrame, batch_id: int, cutoff: str | dt.date) -> DataFrame:
+    """All staged rows, as they are now, of the groups that delivery batch ``batch_id`` has bars of."""
+    groups = _grouped(staging_jobs.batch_bars(price_bars, batch_id), cutoff).select(*GROUP).distinct()
+    rows = stored.where(F.col("batch_id") == batch_id).withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    _, added = staging.parts(min_month=_cutoff_month(cutoff))
+    if added is None:
+        return rows.select(*STAGING.names)
+    added = _grouped(added, cutoff).join(broadcast_if_small(groups), list(GROUP), "left_semi")
+    return staging.merge(staging, rows.select(*STAGING.names), added)
+
+
 def refresh_changed_groups(
     staging: MonthTable,
     fact: MonthTable,
@@ -205,19 +306,26 @@ def run_deliveries(
     Each run is stamped with the batch's latest arrival. Both tables record it under the batch's id, the fact table last,
     so a job that stopped anywhere goes on with the first step not recorded. A batch that fails changes neither table
     and ends the job.
+
+    The first refresh computes the means of all groups. Those after it compute the groups that their delivery has bars of: the
+    others have the means they had. The staged rows of these groups are found in one pass for all deliveries.
     """
-    outcomes = []
-    for batch_id, received in staging_jobs.batch_arrivals(price_bars):
-        finished = f"delivery:{batch_id}"
-        if fact.has_tag(finished):
-            continue
+    outcomes, stored = [], None
+    arrivals = [(b, received) for b, received in staging_jobs.batch_arrivals(price_bars) if not fact.has_tag(f"delivery:{b}")]
+    for batch_id, received in arrivals:
         try:
             outcomes.append(staging_jobs.apply_batch(staging, price_bars, batch_id, received))
         except RepeatedMatchingKeys as err:
             log.error("batch %s not applied, fact table not refreshed: %s", batch_id, err)
             outcomes.append(staging_jobs.UpsertOutcome(f"batch:{batch_id}", applied=False, error=str(err)))
             break
-        refresh_fact_table(staging, fact, cutoff, received, tag=finished)
+        changed = None
+        if _follows_refresh(staging, fact, cutoff, batch_id):
+            if stored is None:
+                later = [b for b, _ in arrivals if b is not None and b >= batch_id]
+                stored = _stored_by_delivery(staging, price_bars, later, f"{fact.root}/deliveries/{uuid.uuid4().hex}", cutoff)
+            changed = _changed_by_delivery(staging, stored, price_bars, batch_id, cutoff)
+        refresh_fact_table(staging, fact, cutoff, received, tag=f"delivery:{batch_id}", beside=True, changed=changed)
     return outcomes
 
 
