@@ -68,3 +68,14 @@ def test_models_learn_from_what_rules_decide(spark):
     model = url_filter.fit_on_rules(table)
     assert np.mean(model.scores(pa.array(good, pa.binary()))) > np.mean(model.scores(pa.array(bad, pa.binary())))
     assert url_filter.judge_urls(table.limit(0), url_filter.fit_on_rules(table.limit(0))).count() == 0
+
+
+def test_every_decided_url_counts(spark):
+    good, bad = ([f"http://a.{end}{n:06}" for n in range(21_000)] for end in ("com/", "net/fr/"))
+    table = spark.createDataFrame([(u,) for u in [*good, *bad, *bad[:50], "http://a.org/"]], "url string").repartition(5)
+    model = url_filter.fit_on_rules(table)
+    # Without context every byte counts once.
+    counts = model.gram_counts[model.grams < 256]
+    assert counts.sum(0).tolist() == [sum(map(len, good)), sum(map(len, bad))]
+    local = url_filter.fit([u.encode() for u in good], [u.encode() for u in bad])
+    assert np.array_equal(model.grams, local.grams) and np.array_equal(model.gram_counts, local.gram_counts)
