@@ -62,9 +62,9 @@ def repeated_runs(keyed: DataFrame, text: str, min_lines: int = MIN_LINES) -> Da
     found = map_texts(keyed, text, ["doc_id", "key"], PRINTS, compute)
     prints = stored(found.select("document.*", F.inline("prints")), "line-prints")
     often = stored(prints.groupBy("print").count().where("count > 1").select("print"), "repeated-prints")
-    # Most prints occur once; they need not move to find that out again.
+    # Most prints occur once and stay where they are. The few that come along have runs of their own, which repeat nothing.
     maybe, _ = touched_rows(prints, "print", often)
-    runs = maybe.join(often, "print").withColumn("n_lines", F.least(F.size("around"), F.lit(min_lines)))
+    runs = maybe.withColumn("n_lines", F.least(F.size("around"), F.lit(min_lines)))
     runs = runs.select(
         "doc_id", "key", "around", "lines", "begin", "n_lines",
         F.explode(F.sequence(F.lit(1), F.size("around") - F.col("n_lines") + 1)).alias("shift"),
@@ -94,17 +94,18 @@ def without_repeated_runs(docs: DataFrame, text: str = "text", min_lines: int =
     key = document_key(docs["doc_id"], docs[text])
     runs = repeated_runs(docs.select("doc_id", key.alias("key"), docs[text].alias("text")), "text", min_lines)
     runs = stored(runs.select(F.col("key").alias("run_key"), "deleted"), "repeated-lines")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[text].alias("body"), key.alias("key"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), key.alias("key"))
+    body = F.col("document")[text]
     changing, others = touched_rows(rows, "key", runs.select("run_key"))
-    rows = changing.join(runs, changing["key"] == runs["run_key"], "left").withColumn("lines", F.when(F.col("deleted").isNotNull(), F.split("body", "\n")))
+    rows = changing.join(runs, changing["key"] == runs["run_key"], "left").withColumn("lines", F.when(F.col("deleted").isNotNull(), F.split(body, "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("deleted"))
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     changed = rows.select(
         "document",
-        F.when(F.col("deleted").isNull(), F.col("body")).otherwise(left).alias("left"),
+        F.when(F.col("deleted").isNull(), body).otherwise(left).alias("left"),
         F.coalesce(F.size("deleted"), F.lit(0)).cast("long").alias("n_deleted"),
     )
-    return changed.union(others.select("document", "body", F.lit(0).cast("long")))
+    return changed.union(others.select("document", body, F.lit(0).cast("long")))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from quotemill.llm import documents as shared
-from quotemill.llm import vector_packing
+from quotemill.llm import line_runs, vector_packing
+from tests.llm.texts import documents, made_up_texts
 
 
 @pytest.mark.parametrize("slots", [1, 1 << 18])
@@ -21,6 +22,21 @@ def test_no_touched_row_is_missed(spark, monkeypatch, slots):
     assert touched.count() == 0 and others.count() == 5000
 
 
+def test_prints_do_not_move_to_meet_repeated_ones(spark, monkeypatch):
+    docs, plans, store = documents(spark, made_up_texts()), {}, line_runs.stored
+    rows = lambda: sorted(map(repr, line_runs.without_repeated_runs(docs).select("document.doc_id", "left", "n_deleted").collect()))
+    expected = rows()
+    monkeypatch.setattr(line_runs, "stored", lambda df, name: plans.update({name: df._jdf.queryExecution().toString()}) or store(df, name))
+    monkeypatch.setattr(shared, "SLOTS", 1)  # many prints that occur once come along
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows() == expected and any("n_deleted=0" not in row for row in expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(run" in plans["repeated-lines"] and "hashpartitioning(print" not in plans["repeated-lines"]
+
+
 def test_pieces_packed_in_place_fill_sequences(spark, monkeypatch):
     monkeypatch.setattr(vector_packing, "GROUP_PIECES", 300)
     lengths = np.random.default_rng(2).integers(1, 2049, 3000)
